@@ -54,7 +54,7 @@ def plain_number(c, dtype: DataType = MONEY) -> Column:
 def parse_upload_date(c) -> Column:
     """An uploaded date written ``M/d/yyyy`` or ``yyyy-MM-dd``; anything else is NULL."""
     c = _col(c)
-    return F.coalesce(F.try_to_date(c, F.lit("M/d/yyyy")), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.coalesce(F.try_to_date(c, "M/d/yyyy"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_percent(c, dtype: DecimalType = DecimalType(18, 6)) -> Column:
