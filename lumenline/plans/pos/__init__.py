@@ -332,3 +332,62 @@ def pos_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 def pos_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return backfill_plan(t.pos_feed_ca, t.pos_feed_us, t.pos_facts, t.fiscal_weeks)
+
+
+# Writing forms: append to a fact table folder partitioned by vendor and period.
+
+PARTITION_COLUMNS = ["payment_vendor_nbr", "forecastperiod"]
+
+
+def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The fact table at ``facts_path`` (one file or a folder partitioned by vendor and period)."""
+    from lumenline.schemas import POS_FACTS
+    return spark.read.schema(POS_FACTS).parquet(facts_path).select(*FACT_COLUMNS)
+
+
+def run_weekly_load(spark: SparkSession, tables_dir: str, facts_path: str) -> list[dict]:
+    """Append this week's rows of each feed to the fact folder, one write per feed.
+
+    Feeds are read from ``tables_dir`` with declared schemas; the loaded pairs
+    and the target are both ``facts_path``. A feed whose write fails is
+    reported as ``failed`` and does not stop the others. Running the job again
+    appends nothing, because every appended pair is then loaded.
+    """
+    from lumenline.sinks.writes import append
+
+    t = Tables(spark, tables_dir)
+    facts = read_facts(spark, facts_path)
+    outcomes = {r["feed"]: r.asDict() for r in load_outcomes(t.pos_feed_ca, t.pos_feed_us, facts,
+                                                            t.fiscal_weeks).collect()}
+    rows = weekly_load_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, with_feed=True)
+    report = []
+    for feed in FEEDS:
+        outcome = dict(outcomes[feed])
+        if outcome["appended_rows"] > 0:
+            try:
+                written = append(rows.where(F.col("feed") == feed).drop("feed"), facts_path,
+                                 partition_by=PARTITION_COLUMNS)
+                outcome["appended_rows"] = written.rows
+            except Exception as err:
+                outcome.update(outcome="failed", appended_rows=0, message=str(err)[:500])
+        report.append(outcome)
+    return report
+
+
+def run_backfill(spark: SparkSession, tables_dir: str, facts_path: str) -> dict:
+    """Fill every missing (vendor, week) the feeds can supply; one write per vendor and period.
+
+    The rows of all gaps are appended in one job whose output is split by the
+    partition columns, so each (vendor, period) lands in its own folder. Returns
+    the weeks filled and those still missing.
+    """
+    from lumenline.sinks.writes import append
+
+    t = Tables(spark, tables_dir)
+    facts = read_facts(spark, facts_path)
+    plan = backfill_plan(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks)
+    filled = plan.where("fillable").count()
+    rows = backfill_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks)
+    written = append(rows, facts_path, partition_by=PARTITION_COLUMNS, allow_empty=True)
+    still = missing_weeks(read_facts(spark, facts_path), t.fiscal_weeks).count()
+    return {"weeks_filled": filled, "rows_appended": written.rows, "weeks_still_missing": still}
