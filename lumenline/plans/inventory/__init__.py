@@ -116,6 +116,15 @@ def active_statuses(statuses: DataFrame) -> DataFrame:
             .orderBy(F.col("inventory_item_status_code").asc_nulls_last()))
 
 
+def organizations_with_units(organizations: DataFrame, operating_units: DataFrame) -> DataFrame:
+    """Organizations with the name of their operating unit."""
+    units = operating_units.select(F.col("organization_id").alias("operating_unit"),
+                                   F.col("name").alias("operating_unit_name"))
+    return (organizations.join(units, "operating_unit")
+            .select("organization_id", "organization_code", "operating_unit", "operating_unit_name")
+            .orderBy("organization_id"))
+
+
 # Jobs of (spark, base_dir).
 
 def inv_on_hand_qty(spark: SparkSession, base_dir: str) -> DataFrame:
