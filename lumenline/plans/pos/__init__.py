@@ -114,6 +114,16 @@ def loaded_keys(facts: DataFrame) -> DataFrame:
     return facts.select(*KEY).distinct()
 
 
+def held_keys(facts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The (vendor, period) pairs among ``candidates`` that the fact table already holds.
+
+    The facts are semi-joined to the candidate pairs before they are reduced, so
+    on a fact folder partitioned by vendor and period, dynamic partition pruning
+    reads only the partitions of the candidate periods instead of the whole table.
+    """
+    return facts.select(*KEY).join(candidates.select(*KEY).distinct(), KEY, "left_semi").distinct()
+
+
 def _process_dates(calendar: DataFrame) -> DataFrame:
     return calendar.select("forecastperiod",
                            F.date_add("reportendingdate", PROCESS_DAY_OFFSET).alias("processtime"))
@@ -127,7 +137,7 @@ def appendable(rows: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFr
     """
     return (rows
             .join(_process_dates(calendar), "forecastperiod")
-            .join(loaded_keys(facts), KEY, "left_anti"))
+            .join(held_keys(facts, rows), KEY, "left_anti"))
 
 
 def weekly_load_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
@@ -146,7 +156,7 @@ def load_outcomes(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, cale
     """
     spark = feed_ca.sparkSession
     last = tagged_feeds(feed_ca, feed_us).where(F.col("time_tag") == LAST_WEEK_TAG).select("feed", *KEY)
-    held = loaded_keys(facts).withColumn("_held", F.lit(True))
+    held = held_keys(facts, last).withColumn("_held", F.lit(True))
     known = calendar.select("forecastperiod").distinct().withColumn("_known", F.lit(True))
     flagged = (last.join(held, KEY, "left").join(known, "forecastperiod", "left")
                .withColumn("_held", F.coalesce("_held", F.lit(False)))
@@ -178,7 +188,7 @@ def batch_keys(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calenda
     """
     counts = union_feeds(feed_ca, feed_us).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
     known = calendar.select("forecastperiod").distinct().withColumn("_known", F.lit(True))
-    held = loaded_keys(facts).withColumn("_held", F.lit(True))
+    held = held_keys(facts, counts).withColumn("_held", F.lit(True))
     return (counts.join(known, "forecastperiod", "left").join(held, KEY, "left")
             .select("payment_vendor_nbr", "forecastperiod", "rows",
                     F.when(F.col("_known").isNull(), "unknown_period")
@@ -195,7 +205,7 @@ def refused_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame) -> Da
     from lumenline.operators.bags import bag_difference
 
     feeds = union_feeds(feed_ca, feed_us).select(*FACT_VALUE_COLUMNS)
-    held = loaded_keys(facts)
+    held = held_keys(facts, feeds)
     late = feeds.join(held, KEY, "left_semi")
     touched = facts.join(feeds.select(*KEY).distinct(), KEY, "left_semi").select(*FACT_VALUE_COLUMNS)
     return bag_difference(late, touched, FACT_VALUE_COLUMNS)
