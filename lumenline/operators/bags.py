@@ -37,22 +37,20 @@ def bag_difference(left: DataFrame, right: DataFrame, cols: list[str],
 
     A row present k times in ``left`` and m times in ``right`` comes out
     max(k - m, 0) times; NULL equals NULL. The same result as ``exceptAll``, but
-    both sides are counted before any shuffle (map-side partial aggregation), the
-    left side is counted per salt so that a group holding a large share of the
+    the left side is counted per salt, so a group holding a large share of the
     rows is split across tasks, and the surviving copies are re-created in
-    shuffled chunks.
+    shuffled chunks. Both sides are tagged and counted in one aggregation
+    (partial on the map side, no join): the right side's count m sits at salt -1,
+    and a running sum over the salts of each group (at most ``salts + 1`` rows)
+    tells each salt how many of its copies survive.
     """
-    salted = (left.select(*cols)
-              .withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))))
-    left_counts = salted.groupBy(*cols, "_salt").agg(F.count(F.lit(1)).alias("_k"))
-    right_counts = (right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-                    .groupBy(*[f"_r_{c}" for c in cols]).agg(F.count(F.lit(1)).alias("_m")))
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
-    joined = left_counts.join(right_counts, cond, "left")
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
+    tagged = (left.select(*cols, salt.alias("_salt"), F.lit(1).alias("_n"))
+              .unionByName(right.select(*cols, F.lit(-1).cast("long").alias("_salt"), F.lit(-1).alias("_n"))))
+    counts = tagged.groupBy(*cols, "_salt").agg(F.sum("_n").alias("_k"))
     in_group = Window.partitionBy(*cols).orderBy("_salt").rowsBetween(Window.unboundedPreceding, 0)
-    kept = (joined
-            .withColumn("_cum", F.sum("_k").over(in_group))
-            .withColumn("_keep", F.least(F.col("_k"),
-                                         F.greatest(F.col("_cum") - F.coalesce(F.col("_m"), F.lit(0)), F.lit(0))))
+    kept = (counts.withColumn("_cum", F.sum("_k").over(in_group))
+            .where(F.col("_salt") >= 0)
+            .withColumn("_keep", F.least(F.col("_k"), F.greatest(F.col("_cum"), F.lit(0))))
             .select(*cols, "_salt", "_keep"))
     return replicate(kept, "_keep", chunk).select(*cols)
