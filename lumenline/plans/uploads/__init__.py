@@ -356,6 +356,107 @@ def ad_spend_conflict_rows(upload_lines: DataFrame, items: DataFrame, customers:
         "file_name", "line_no", *keys)
 
 
+def audit_stamp(df: DataFrame, user_id: int, as_of, insert: bool = True) -> DataFrame:
+    """Audit columns of a write: inserts set created and last-updated, updates only last-updated."""
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    cols = {"last_updated_by": F.lit(user_id).cast("long"), "last_update_date": stamp}
+    if insert:
+        cols.update({"created_by": F.lit(user_id).cast("long"), "creation_date": stamp})
+    return df.withColumns(cols)
+
+
+def priced_lines(checked: DataFrame, headers: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
+    """PO lines after setting ``unit_price`` to the factory cost of valid staged rows.
+
+    A valid row updates every open line of its PO, site and item; when several
+    rows hit one line, the last in (file_name, line_no) order wins.
+    """
+    from lumenline.plans.inventory import open_line_filter
+
+    valid = checked.where(F.col("status") == "S").select("file_name", "line_no", "po_number", "vendor_site",
+                                                          "item_number", "factory_cost")
+    master = (items.where(F.col("organization_id") == MASTER_ORG)
+              .select(F.col("inventory_item_id").alias("item_id"), "item_number").distinct())
+    targets = (lines.where(open_line_filter()).select("po_line_id", "po_header_id", "item_id")
+               .join(headers.select("po_header_id", "po_number", F.col("vendor_site_code").alias("vendor_site")),
+                     "po_header_id")
+               .join(master, "item_id")
+               .join(valid, ["po_number", "vendor_site", "item_number"])
+               .groupBy("po_line_id")
+               .agg(F.max_by("factory_cost", F.struct("file_name", "line_no")).alias("_new_price")))
+    return (lines.join(targets, "po_line_id", "left")
+            .select(*[F.coalesce(F.col("_new_price"), F.col("unit_price")).alias("unit_price")
+                      if c == "unit_price" else F.col(c) for c in lines.columns]))
+
+
+def described_items(checked: DataFrame, items: DataFrame) -> DataFrame:
+    """Item rows of every organization after applying accepted descriptions; the last row per item wins."""
+    latest = (checked.where(F.col("status") == "accepted").groupBy("item_number")
+              .agg(F.max_by("description", F.struct("file_name", "line_no")).alias("_new_description")))
+    return (items.join(latest, "item_number", "left")
+            .select(*[F.coalesce(F.col("_new_description"), F.col("description")).alias("description")
+                      if c == "description" else F.col(c) for c in items.columns]))
+
+
+def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int, as_of) -> DataFrame:
+    """Run every layout's load over the uploads and write its result under ``out_dir``.
+
+    * ad spend: accepted rows of files without an aborting row are appended to
+      ``weekly_ad`` (a copy of the stored table is made first, then appended to);
+    * allowances, LED expense, competitor prices, credits: the accepted rows of
+      the last file with any become the new table; with none, nothing is written;
+    * PO prices: the stage holds the accepted rows of the last file; valid staged
+      rows set the unit price of their open lines in a new ``po_lines`` snapshot;
+    * descriptions and dimensions: a new ``item_master`` snapshot.
+
+    Returns the per-file outcomes.
+    """
+    import os
+
+    from lumenline.sinks.writes import append, replace, stage
+
+    t = Tables(spark, tables_dir)
+    items, customers = t.item_master, t.cust_accounts
+
+    def out(name):
+        return os.path.join(out_dir, f"{name}.parquet")
+
+    t.weekly_ad.write.mode("errorifexists").parquet(out("weekly_ad"))
+    ad = check_ad_spend(t.upload_lines, items, customers, t.weekly_ad).where(F.col("status") == "accepted")
+    ad_rows = audit_stamp(ad.select("inventory_item_id", "cust_account_id", "weekly_ad_amount", "date_from",
+                                    "date_to"), user_id, as_of)
+    append(ad_rows.select(*t.weekly_ad.columns), out("weekly_ad"), allow_empty=True)
+
+    replacing = [
+        ("cust_allowance", check_allowances(t.upload_lines, customers), ["customer_id", "allowance", "commission"]),
+        ("item_led_expense", check_led_expense(t.upload_lines, items), ["inventory_item_id", "led_expense"]),
+        ("item_comp_shop", check_comp_shop(t.upload_lines, items),
+         ["inventory_item_id", "our_retail", "brand", "price"]),
+        ("customer_item_credit", check_item_credits(t.upload_lines, items, customers),
+         ["customer_id", "inventory_item_id", "cm"]),
+    ]
+    for name, checked, cols in replacing:
+        replace(audit_stamp(latest_accepted_file(checked).select(*cols), user_id, as_of), out(name))
+
+    prices = check_po_prices(t.upload_lines)
+    last_file = prices.agg(F.max("file_name").alias("file_name"))
+    staged = prices.join(last_file, "file_name").where(F.col("status") == "accepted")
+    stage(staged.select("po_number", "vendor_site", "item_number", "factory_cost"), out("po_price_stage"),
+          ["po_number", "vendor_site", "item_number", "factory_cost"])
+    all_staged = prices.where(F.col("status") == "accepted")
+    checked_prices = apply_po_price_checks(all_staged, t.po_headers, t.po_lines, items)
+    replace(priced_lines(checked_prices, t.po_headers, t.po_lines, items), out("po_lines"))
+
+    described = described_items(check_item_descriptions(t.upload_lines, items), items)
+    dims = dimension_updates(check_item_dimensions(t.upload_lines, described), described)
+    key = ["inventory_item_id", "organization_id"]
+    updated = (described.join(dims.select(*key, *[F.col(c).alias(f"_d_{c}") for c in DIMENSION_FIELDS]), key, "left")
+               .select(*[F.coalesce(F.col(f"_d_{c}"), F.col(c)).alias(c) if c in DIMENSION_FIELDS else F.col(c)
+                         for c in items.columns]))
+    replace(updated, out("item_master"))
+    return file_outcomes(t.upload_lines, items, customers, t.weekly_ad)
+
+
 # Jobs of (spark, base_dir).
 
 def _drop_internal(df: DataFrame) -> DataFrame:
