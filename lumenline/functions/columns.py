@@ -32,8 +32,8 @@ def prefixed_upc(upc) -> Column:
 
 
 def measure(c) -> Column:
-    """A feed measure as decimal(18,4), rounded half up."""
-    return _col(c).cast(MONEY)
+    """A feed measure as decimal(18,4), rounded half up; NaN becomes NULL."""
+    return nan_to_null(c).cast(MONEY)
 
 
 def net_sales(gross, returns) -> Column:
@@ -112,3 +112,24 @@ def empty_to_null(c) -> Column:
 def nan_to_null(c) -> Column:
     """NaN as NULL before a write."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))
+
+
+def run_date_text(c) -> Column:
+    """A run or report date as ``MM/dd/yyyy``."""
+    return F.date_format(_col(c), "MM/dd/yyyy")
+
+
+def date_range_text(start, end) -> Column:
+    """A from-to date range as ``MM/dd/yyyy - MM/dd/yyyy``."""
+    return F.concat_ws(" - ", run_date_text(start), run_date_text(end))
+
+
+def minute_text(c) -> Column:
+    """A timestamp to the minute, ``yyyy-MM-dd HH:mm``."""
+    return F.date_format(_col(c), "yyyy-MM-dd HH:mm")
+
+
+def blank_zero_money_text(c) -> Column:
+    """An amount as report text, blank when it is zero or missing."""
+    c = _col(c)
+    return F.when(c.isNull() | (c == 0), F.lit("")).otherwise(money_text(c))

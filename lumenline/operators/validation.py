@@ -68,3 +68,4 @@ def below(c: Column, minimum) -> Column:
 def not_flag(c: Column) -> Column:
     """Broken when the value is not 'Y' or 'N'."""
     return c.isNull() | ~c.isin("Y", "N")
+
