@@ -96,12 +96,17 @@ def union_feeds(feed_ca: DataFrame, feed_us: DataFrame) -> DataFrame:
 
 
 def tagged_feeds(feed_ca: DataFrame, feed_us: DataFrame) -> DataFrame:
-    """Conformed rows of the configured feeds with a ``feed`` column; other US vendors are left out."""
-    ca = conform_ca(feed_ca).withColumn("feed", F.lit("ca"))
+    """Conformed rows of the configured feeds with ``feed`` and ``feed_vendor`` columns.
+
+    Every Canadian row belongs to the Canadian vendor; US rows belong to the
+    program their payment vendor names, and rows of other US vendors are left out.
+    """
+    ca = conform_ca(feed_ca).withColumns({"feed": F.lit("ca"), "feed_vendor": F.lit(CA_VENDOR).cast("long")})
     us = (conform_us(feed_us)
           .where(F.col("payment_vendor_nbr").isin(US_DI_VENDOR, US_DOM_VENDOR))
-          .withColumn("feed", F.when(F.col("payment_vendor_nbr") == US_DI_VENDOR, F.lit("us_di"))
-                      .otherwise(F.lit("us_dom"))))
+          .withColumns({"feed": F.when(F.col("payment_vendor_nbr") == US_DI_VENDOR, F.lit("us_di"))
+                        .otherwise(F.lit("us_dom")),
+                        "feed_vendor": F.col("payment_vendor_nbr")}))
     return ca.unionByName(us)
 
 
@@ -251,7 +256,7 @@ def latest_week(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 def _fill_candidates(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
                      vendors=CONFIGURED_VENDORS) -> tuple[DataFrame, DataFrame]:
     gaps = (_vendor_weeks(calendar, vendors).join(loaded_keys(facts), KEY, "left_anti")
-            .select("payment_vendor_nbr", F.col("forecastperiod").alias("_gap_period"),
+            .select(F.col("payment_vendor_nbr").alias("feed_vendor"), F.col("forecastperiod").alias("_gap_period"),
                     F.col("forecastweeklong").alias("feed_week"),
                     F.date_add("reportendingdate", PROCESS_DAY_OFFSET).alias("processtime")))
     return tagged_feeds(feed_ca, feed_us), gaps
@@ -264,7 +269,7 @@ def backfill_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, cale
     Any time tag qualifies; the process date comes from the missing week.
     """
     feeds, gaps = _fill_candidates(feed_ca, feed_us, facts, calendar, vendors)
-    return (feeds.join(gaps, ["payment_vendor_nbr", "feed_week"])
+    return (feeds.join(gaps, ["feed_vendor", "feed_week"])
             .select(*FACT_COLUMNS))
 
 
@@ -272,9 +277,9 @@ def backfill_plan(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, cale
                   vendors=CONFIGURED_VENDORS) -> DataFrame:
     """Each vendor's missing weeks with the number of feed rows that could fill them."""
     feeds, gaps = _fill_candidates(feed_ca, feed_us, facts, calendar, vendors)
-    counts = feeds.groupBy("payment_vendor_nbr", "feed_week").agg(F.count(F.lit(1)).alias("feed_rows"))
-    return (gaps.join(counts, ["payment_vendor_nbr", "feed_week"], "left")
-            .select("payment_vendor_nbr", F.col("_gap_period").alias("forecastperiod"),
+    counts = feeds.groupBy("feed_vendor", "feed_week").agg(F.count(F.lit(1)).alias("feed_rows"))
+    return (gaps.join(counts, ["feed_vendor", "feed_week"], "left")
+            .select(F.col("feed_vendor").alias("payment_vendor_nbr"), F.col("_gap_period").alias("forecastperiod"),
                     F.col("feed_week").alias("forecastweeklong"),
                     F.coalesce("feed_rows", F.lit(0)).cast("long").alias("feed_rows"),
                     (F.coalesce("feed_rows", F.lit(0)) > 0).alias("fillable")))

@@ -43,7 +43,8 @@ WITH feeds AS (
     FROM pos_feed_us
 ),
 tagged AS (
-    SELECT *, CASE WHEN payment_vendor_nbr = 40070002 THEN 'us_di' ELSE 'us_dom' END AS feed
+    SELECT *, CASE WHEN payment_vendor_nbr = 40070002 THEN 'us_di' ELSE 'us_dom' END AS feed,
+           payment_vendor_nbr AS feed_vendor
     FROM (SELECT right(short_week, 6) AS forecastperiod,
            payment_vendor_nbr,
            merch_vendor_nbr,
@@ -66,7 +67,7 @@ tagged AS (
     FROM pos_feed_us) us
     WHERE payment_vendor_nbr IN (40070002, 40070003)
     UNION ALL BY NAME
-    SELECT *, 'ca' AS feed FROM (SELECT right(h_sw_short_week, 6) AS forecastperiod,
+    SELECT *, 'ca' AS feed, CAST(30050001 AS BIGINT) AS feed_vendor FROM (SELECT right(h_sw_short_week, 6) AS forecastperiod,
            h_v_payment_vendor_nbr AS payment_vendor_nbr,
            h_v_merch_vendor_nbr AS merch_vendor_nbr,
            h_v_vendor AS merch_vendor,
@@ -94,7 +95,7 @@ gaps AS (
     WHERE NOT EXISTS (SELECT 1 FROM pos_facts f WHERE f.payment_vendor_nbr = v.payment_vendor_nbr
                                                   AND f.forecastperiod = c.forecastperiod)
 ),
-counts AS (SELECT payment_vendor_nbr, feed_week, count(*) AS n FROM tagged GROUP BY ALL)
+counts AS (SELECT feed_vendor, feed_week, count(*) AS n FROM tagged GROUP BY ALL)
 SELECT g.payment_vendor_nbr, g.forecastperiod, g.forecastweeklong,
        CAST(coalesce(n.n, 0) AS BIGINT) AS feed_rows, coalesce(n.n, 0) > 0 AS fillable
-FROM gaps g LEFT JOIN counts n ON n.payment_vendor_nbr = g.payment_vendor_nbr AND n.feed_week = g.forecastweeklong
+FROM gaps g LEFT JOIN counts n ON n.feed_vendor = g.payment_vendor_nbr AND n.feed_week = g.forecastweeklong

@@ -31,7 +31,10 @@ def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
 
 
 def _facts_now(spark: SparkSession, base_facts: str, target: str) -> DataFrame:
+    """The facts as they stand: the base table plus what the stream appended (one table when they coincide)."""
     facts = pos.read_facts(spark, base_facts)
+    if os.path.abspath(base_facts) == os.path.abspath(target):
+        return facts
     if os.path.exists(target) and any(n.startswith("payment_vendor_nbr=") for n in os.listdir(target)):
         facts = facts.unionByName(pos.read_facts(spark, target))
     return facts
