@@ -129,7 +129,7 @@ def held_keys(facts: DataFrame, candidates: DataFrame) -> DataFrame:
     return facts.select(*KEY).join(candidates.select(*KEY).distinct(), KEY, "left_semi").distinct()
 
 
-def _process_dates(calendar: DataFrame) -> DataFrame:
+def process_dates(calendar: DataFrame) -> DataFrame:
     return calendar.select("forecastperiod",
                            F.date_add("reportendingdate", PROCESS_DAY_OFFSET).alias("processtime"))
 
@@ -141,7 +141,7 @@ def appendable(rows: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFr
     never trickle in.
     """
     return (rows
-            .join(_process_dates(calendar), "forecastperiod")
+            .join(process_dates(calendar), "forecastperiod")
             .join(held_keys(facts, rows), KEY, "left_anti"))
 
 

@@ -35,3 +35,15 @@ class Tables:
         if name not in schemas.TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet data at ``path`` read with ``schema``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise

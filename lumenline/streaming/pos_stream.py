@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lumenline import schemas
 from lumenline.plans import pos
+from lumenline.sources.tables import read_if_present
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
@@ -33,11 +34,10 @@ def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
 def _facts_now(spark: SparkSession, base_facts: str, target: str) -> DataFrame:
     """The facts as they stand: the base table plus what the stream appended (one table when they coincide)."""
     facts = pos.read_facts(spark, base_facts)
-    if os.path.abspath(base_facts) == os.path.abspath(target):
+    if base_facts.rstrip("/") == target.rstrip("/"):
         return facts
-    if os.path.exists(target) and any(n.startswith("payment_vendor_nbr=") for n in os.listdir(target)):
-        facts = facts.unionByName(pos.read_facts(spark, target))
-    return facts
+    appended = read_if_present(spark, target, schemas.POS_FACTS)
+    return facts if appended is None else facts.unionByName(appended.select(*pos.FACT_COLUMNS))
 
 
 def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_facts: str, calendar_path: str,
@@ -57,7 +57,7 @@ def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_fac
         before.count()
         for feed in pos.FEEDS:
             rows = batch.where(F.col("feed") == feed)
-            accepted = (rows.join(pos._process_dates(calendar), "forecastperiod")
+            accepted = (rows.join(pos.process_dates(calendar), "forecastperiod")
                         .join(before, pos.KEY, "left_anti").select(*pos.FACT_COLUMNS))
             append(accepted, target, partition_by=pos.PARTITION_COLUMNS, allow_empty=True)
         late = batch.join(before, pos.KEY, "left_semi")
@@ -99,6 +99,7 @@ def pos_incremental_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                            os.path.join(base_dir, "fiscal_weeks.parquet"), target,
                            os.path.join(root, "refused"), os.path.join(root, "checkpoint"))
     query.awaitTermination()
-    if not os.path.exists(target):
+    appended = read_if_present(spark, target, schemas.POS_FACTS)
+    if appended is None:
         return spark.createDataFrame([], schemas.POS_FACTS)
-    return pos.read_facts(spark, target)
+    return appended.select(*pos.FACT_COLUMNS)
