@@ -23,6 +23,8 @@ WAREHOUSE_ORG = 103
 FINISHED_GOODS = "FG"
 # Authorization status of a purchase order whose open lines count as incoming stock.
 APPROVED = "APPROVED"
+# Stands in for a missing update time when balances are ordered by recency.
+_NEVER = "0001-01-01 00:00:00"
 
 
 def _qty(balance_type: str) -> F.Column:
@@ -92,15 +94,17 @@ def default_locators(items: DataFrame, balances: DataFrame) -> DataFrame:
     """Item attributes with the item's default stock locator in the warehouse.
 
     The default locator is the locator of the item's most recently updated
-    warehouse on-hand balance in sub-inventory FG (ties broken by the higher
-    balance id); items without one are left out. Type codes get their labels.
+    warehouse on-hand balance in sub-inventory FG (a missing update time counts
+    as oldest; ties go to the higher balance id); items without one are left
+    out. Type codes get their labels.
     """
     from lumenline.functions.columns import item_type_label
 
     latest = (balances.where((F.col("organization_id") == WAREHOUSE_ORG) & (F.col("balance_type") == ONHAND)
                              & (F.col("sub_inventory_code") == FINISHED_GOODS) & F.col("locator").isNotNull())
               .groupBy("inventory_item_id")
-              .agg(F.max_by("locator", F.struct("last_update_date", "balance_id")).alias("default_locator")))
+              .agg(F.max_by("locator", F.struct(F.coalesce("last_update_date", F.lit(_NEVER).cast("timestamp_ntz")),
+                                                 "balance_id")).alias("default_locator")))
     return (items.where(F.col("organization_id") == WAREHOUSE_ORG)
             .join(latest, "inventory_item_id")
             .select("inventory_item_id", "item_number", "description", "inventory_item_status_code", "item_type",

@@ -9,6 +9,7 @@ CASES = [
     (inventory, "inv_available_qty", "available_quantities", False),
     (inventory, "inv_open_po_qty", "open_po_quantities", False),
     (inventory, "item_availability", "warehouse_availability", False),
+    (inventory, "item_detail", "item_default_locators", False),
     (purchasing, "po_status", "po_display_status", False),
     (purchasing, "po_list", "listed_pos", True),
     (purchasing, "po_header_totals", "po_header_totals", False),
