@@ -114,6 +114,11 @@ def nan_to_null(c) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def report_time(c) -> Column:
+    """A stored wall-clock time (no zone) as a report timestamp in the session time zone."""
+    return _col(c).cast("timestamp")
+
+
 def run_date_text(c) -> Column:
     """A run or report date as ``MM/dd/yyyy``."""
     return F.date_format(_col(c), "MM/dd/yyyy")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from lumenline.functions.columns import title_case
+from lumenline.functions.columns import report_time, title_case
 from lumenline.sources.tables import Tables
 
 MASTER_ORG = 101
@@ -43,7 +43,7 @@ def listed_pos(headers: DataFrame) -> DataFrame:
     A NULL kind or status drops the PO, as an SQL NOT IN does.
     """
     return (headers.where(~F.col("attribute2").isin(*EXCLUDED_KINDS) & ~F.col("authorization_status").isin(*IN_ENTRY))
-            .select("po_header_id", "po_number", "creation_date")
+            .select("po_header_id", "po_number", report_time("creation_date").alias("creation_date"))
             .orderBy(F.col("creation_date").desc_nulls_first(), F.col("po_number").desc_nulls_first()))
 
 
@@ -56,7 +56,8 @@ def header_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
               .agg(F.sum(F.col("unit_price") * F.col("quantity")).cast(AMOUNT).alias("total_amount")))
     return (headers.join(totals, "po_header_id")
             .select("po_header_id", "po_number", "vendor_name", "vendor_site_code", "type_lookup_code",
-                    status_text(headers).alias("po_status"), "currency_code", "creation_date", "total_amount"))
+                    status_text(headers).alias("po_status"), "currency_code",
+                    report_time("creation_date").alias("creation_date"), "total_amount"))
 
 
 def line_detail(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def effective_categories(categories: DataFrame, category_sets: DataFrame, set_na
     chosen = category_sets.where(F.col("category_set_name") == set_name).select("structure_id")
     return (categories.join(chosen, "structure_id", "left_semi")
             .where(F.col("disable_date").isNull() | (F.col("disable_date") > F.lit(as_of)))
-            .select("category_id", "category", "structure_id", "disable_date"))
+            .select("category_id", "category", "structure_id", report_time("disable_date").alias("disable_date")))
 
 
 # Jobs of (spark, base_dir).

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenline.functions.columns import fraction_to_percent, item_type_label, percent_text
+from lumenline.functions.columns import fraction_to_percent, item_type_label, percent_text, report_time
 from lumenline.plans.uploads import (MASTER_ORG, WAREHOUSE_ORG, check_comp_shop, check_item_credits,
                                      check_led_expense, latest_accepted_file)
 from lumenline.sources.tables import Tables
@@ -48,7 +48,7 @@ def allowance_rows(allowance: DataFrame, customers: DataFrame) -> DataFrame:
             .select("customer_id", "customer_number", "customer_name",
                     fraction_to_percent("allowance").alias("allowance_pct"),
                     fraction_to_percent("commission").alias("commission_pct"),
-                    "creation_date")
+                    report_time("creation_date").alias("creation_date"))
             .orderBy(F.col("customer_name").asc_nulls_last()))
 
 

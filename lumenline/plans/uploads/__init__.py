@@ -90,10 +90,7 @@ def check_ad_spend(upload_lines: DataFrame, items: DataFrame, customers: DataFra
                        parse_upload_date(field(5)).alias("date_from"),
                        parse_upload_date(field(6)).alias("date_to"))
     keys = ["inventory_item_id", "cust_account_id", "date_from"]
-    # Only stored rows whose key an upload row asks about are read into the join.
-    asked = rows.select(*keys).where(F.col("date_from").isNotNull()).distinct()
-    stored = (weekly_ad.select(*keys).join(asked, keys, "left_semi").distinct()
-              .withColumn("_stored", F.lit(True)))
+    stored = stored_keys(weekly_ad, rows, keys).withColumn("_stored", F.lit(True))
     rows = rows.join(stored, keys, "left")
     rules = [
         Rule("width", ~F.col("width_ok")),
@@ -352,8 +349,17 @@ def ad_spend_conflict_rows(upload_lines: DataFrame, items: DataFrame, customers:
             .select("file_name", "line_no", "inventory_item_id", "cust_account_id",
                     parse_upload_date(field(5)).alias("date_from")))
     keys = ["inventory_item_id", "cust_account_id", "date_from"]
-    return rows.join(weekly_ad.select(*keys), keys, "left_semi").select(
-        "file_name", "line_no", *keys)
+    return rows.join(stored_keys(weekly_ad, rows, keys), keys, "left_semi").select("file_name", "line_no", *keys)
+
+
+def stored_keys(stored: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct keys of a large stored table that a small batch asks about.
+
+    The stored table is semi-joined to the batch's keys first (the batch side is
+    small, so it is broadcast and the stored table is not shuffled), then reduced.
+    """
+    wanted = asked.select(*keys).where(F.col(keys[-1]).isNotNull()).distinct()
+    return stored.select(*keys).join(wanted, keys, "left_semi").distinct()
 
 
 def audit_stamp(df: DataFrame, user_id: int, as_of, insert: bool = True) -> DataFrame:

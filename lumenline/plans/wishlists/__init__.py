@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenline.functions.columns import report_time
 from lumenline.operators.changes import apply_change_set
 from lumenline.operators.pairs import spread_pairs
 from lumenline.sinks.writes import number_after_max
@@ -29,7 +30,7 @@ def items_not_on(requested: DataFrame, lines: DataFrame, items: DataFrame) -> Da
 def lists_of_users(headers: DataFrame, requested_users: DataFrame) -> DataFrame:
     """Wishlists of the requested users, by id."""
     return (headers.join(requested_users.select("user_id").distinct(), "user_id", "left_semi")
-            .select("wishlist_id", "name", "user_id", "creation_date")
+            .select("wishlist_id", "name", "user_id", report_time("creation_date").alias("creation_date"))
             .orderBy("wishlist_id"))
 
 

@@ -11,7 +11,7 @@ from lumenline.schemas import TABLES
 
 DUCK_TO_SPARK = {
     "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DATE": "date", "BOOLEAN": "boolean",
-    "TIMESTAMP": "timestamp_ntz", "DOUBLE": "double", "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp", "DOUBLE": "double", "VARCHAR[]": "array<string>",
 }
 
 
