@@ -24,6 +24,7 @@ CASES = [
     (up.apply_item_descriptions, up, "item_description_updates"),
     (up.apply_item_dimensions, up, "item_dimension_updates"),
     (up.ad_spend_conflicts, up, "ad_spend_conflicts"),
+    (up.upload_outcomes, up, "upload_file_outcomes"),
 ]
 
 
