@@ -110,6 +110,19 @@ def tagged_feeds(feed_ca: DataFrame, feed_us: DataFrame) -> DataFrame:
     return ca.unionByName(us)
 
 
+def filter_weeks(rows: DataFrame, labels) -> DataFrame:
+    """Feed rows whose week-filter label is one of ``labels``: a list of texts or a DataFrame with ``feed_week``.
+
+    A DataFrame of labels is applied as a semi join, so any number of weeks can
+    be asked for without building a long predicate.
+    """
+    if isinstance(labels, DataFrame):
+        return rows.join(labels.select("feed_week").distinct(), "feed_week", "left_semi")
+    if isinstance(labels, str):
+        labels = [labels]
+    return rows.where(F.col("feed_week").isin(*labels))
+
+
 def loaded_keys(facts: DataFrame) -> DataFrame:
     """Distinct (vendor, period) pairs the fact table holds.
 

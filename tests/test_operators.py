@@ -105,3 +105,23 @@ def test_listing_helpers(spark):
     assert [tuple(r) for r in first_rows(df, 2, ["n"]).collect()] == [("a", None), ("b", 1)]
     keys = spark.createDataFrame([("a",), ("a",)], "s string")
     assert lookup_by_keys(df, keys, ["s"]).count() == 2
+
+
+def test_delete_where_keeps_unknown(spark):
+    from lumenline.sinks.writes import delete_where
+
+    df = spark.createDataFrame([(1,), (None,), (3,)], "v long")
+    assert sorted((r.v is None, r.v) for r in delete_where(df, F.col("v") > 2).collect()) == [(False, 1), (True, None)]
+    assert delete_where(df).count() == 0
+
+
+def test_filter_weeks(spark, tiny):
+    from lumenline.plans import pos
+    from lumenline.sources.tables import Tables
+
+    t = Tables(spark, tiny)
+    rows = pos.conform_ca(t.pos_feed_ca)
+    label = rows.where(F.col("feed_week").isNotNull()).first().feed_week
+    by_list = pos.filter_weeks(rows, label).count()
+    by_frame = pos.filter_weeks(rows, spark.createDataFrame([(label,), (label,)], "feed_week string")).count()
+    assert by_list == by_frame == rows.where(F.col("feed_week") == label).count() > 0
