@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenline.operators.changes import apply_change_set
 from lumenline.operators.pairs import spread_pairs
-from lumenline.sinks.writes import apply_updates
+from lumenline.sinks.writes import apply_updates, number_after_max
 
 USER_COLUMNS = ["user_id", "user_name", "email", "full_name", "active_flag", "role_id"]
 # The one account id that starts active when users are provisioned.
@@ -103,8 +103,6 @@ def grant_modules(grants: DataFrame, requests: DataFrame, users: DataFrame, modu
     grants get new access ids after the table's highest. Returns the grant
     table after the batch and every request with its status.
     """
-    from lumenline.sinks.writes import number_after_max
-
     known_users = users.select("user_id").distinct().withColumn("_user", F.lit(True))
     known_modules = modules.select("module_id").distinct().withColumn("_module", F.lit(True))
     held = grants.select("user_id", "module_id").distinct().withColumn("_held", F.lit(True))
