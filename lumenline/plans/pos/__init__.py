@@ -245,7 +245,8 @@ def loaded_weeks(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def missing_weeks(facts: DataFrame, calendar: DataFrame, vendors=CONFIGURED_VENDORS) -> DataFrame:
     """Calendar weeks without facts for each configured vendor, newest first; future weeks included."""
-    return (_vendor_weeks(calendar, vendors).join(loaded_keys(facts), KEY, "left_anti")
+    weeks = _vendor_weeks(calendar, vendors)
+    return (weeks.join(held_keys(facts, weeks), KEY, "left_anti")
             .select("payment_vendor_nbr", "forecastperiod", "forecastweeklong", "reportstartingdate",
                     "reportendingdate")
             .orderBy(F.col("forecastperiod").desc_nulls_last(), F.col("payment_vendor_nbr").asc()))
@@ -269,7 +270,8 @@ def latest_week(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _fill_candidates(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
                      vendors=CONFIGURED_VENDORS) -> tuple[DataFrame, DataFrame]:
-    gaps = (_vendor_weeks(calendar, vendors).join(loaded_keys(facts), KEY, "left_anti")
+    weeks = _vendor_weeks(calendar, vendors)
+    gaps = (weeks.join(held_keys(facts, weeks), KEY, "left_anti")
             .select(F.col("payment_vendor_nbr").alias("feed_vendor"), F.col("forecastperiod").alias("_gap_period"),
                     F.col("forecastweeklong").alias("feed_week"),
                     F.date_add("reportendingdate", PROCESS_DAY_OFFSET).alias("processtime")))

@@ -53,7 +53,8 @@ def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_fac
     batch = batch.persist()
     try:
         calendar = spark.read.schema(schemas.FISCAL_WEEKS).parquet(calendar_path)
-        before = pos.loaded_keys(_facts_now(spark, base_facts, target)).persist()
+        # Only the pairs this batch touches are looked up, so partitioned facts are pruned.
+        before = pos.held_keys(_facts_now(spark, base_facts, target), batch).persist()
         before.count()
         for feed in pos.FEEDS:
             rows = batch.where(F.col("feed") == feed)
