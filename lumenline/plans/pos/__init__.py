@@ -279,14 +279,19 @@ def _fill_candidates(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, c
 
 
 def backfill_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
-                  vendors=CONFIGURED_VENDORS) -> DataFrame:
+                  vendors=CONFIGURED_VENDORS, fill_period: bool = False) -> DataFrame:
     """Feed rows that fill missing (vendor, week) pairs, matched on the calendar's long week label.
 
-    Any time tag qualifies; the process date comes from the missing week.
+    Any time tag qualifies; the process date comes from the missing week. The
+    period is the conformed one; with ``fill_period`` a row whose short week is
+    missing takes the matched week's period instead, so that writing it closes
+    the gap (the fact table never holds a NULL period).
     """
     feeds, gaps = _fill_candidates(feed_ca, feed_us, facts, calendar, vendors)
-    return (feeds.join(gaps, ["feed_vendor", "feed_week"])
-            .select(*FACT_COLUMNS))
+    rows = feeds.join(gaps, ["feed_vendor", "feed_week"])
+    if fill_period:
+        rows = rows.withColumn("forecastperiod", F.coalesce("forecastperiod", "_gap_period"))
+    return rows.select(*FACT_COLUMNS)
 
 
 def backfill_plan(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
@@ -413,7 +418,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, facts_path: str) -> dict:
     facts = read_facts(spark, facts_path)
     plan = backfill_plan(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks)
     filled = plan.where("fillable").count()
-    rows = backfill_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks)
+    rows = backfill_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, fill_period=True)
     written = append(rows, facts_path, partition_by=PARTITION_COLUMNS, allow_empty=True)
     still = missing_weeks(read_facts(spark, facts_path), t.fiscal_weeks).count()
     return {"weeks_filled": filled, "rows_appended": written.rows, "weeks_still_missing": still}

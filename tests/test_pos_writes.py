@@ -38,15 +38,18 @@ def test_weekly_load_appends_once(spark, sf001, scratch):
     assert pos.read_facts(spark, target).count() == before + expected
 
 
-def test_backfill_closes_fillable_gaps(spark, sf001, scratch):
-    target = _partitioned_copy(spark, sf001, scratch)
-    plan = pos.pos_backfill_plan(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backfill_closes_fillable_gaps(spark, scratch, request, which):
+    base = request.getfixturevalue(which)
+    target = _partitioned_copy(spark, base, scratch)
+    plan = pos.pos_backfill_plan(spark, base)
     fillable = plan.where("fillable").count()
-    result = pos.run_backfill(spark, sf001, target)
+    result = pos.run_backfill(spark, base, target)
     assert result["weeks_filled"] == fillable
-    assert result["rows_appended"] == pos.pos_backfill(spark, sf001).count()
+    assert result["rows_appended"] == pos.pos_backfill(spark, base).count()
     assert result["weeks_still_missing"] == plan.count() - fillable
-    again = pos.run_backfill(spark, sf001, target)
+    assert pos.read_facts(spark, target).where("forecastperiod IS NULL").count() == 0
+    again = pos.run_backfill(spark, base, target)
     assert again["rows_appended"] == 0
 
 
