@@ -89,3 +89,15 @@ def test_stream_restart_and_late_rows(spark, tiny, scratch):
     run()
     assert pos.read_facts(spark, target).count() == first
     assert spark.read.parquet(refused).where(F.col("batch_id") > 0).count() == 5
+
+
+def test_command_line_weekly_load(spark, sf001, scratch, capsys):
+    from lumenline.__main__ import main
+
+    target = _partitioned_copy(spark, sf001, scratch)
+    assert main(["weekly-load", "--tables", sf001, "--facts", target]) == 0
+    out = capsys.readouterr().out
+    assert '"feed": "us_di"' in out
+    report = os.path.join(scratch, "report")
+    assert main(["report", "--tables", sf001, "--job", "pos_missing_weeks", "--out", report]) == 0
+    assert spark.read.parquet(report).count() == pos.pos_missing_weeks(spark, sf001).count()
