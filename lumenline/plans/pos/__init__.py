@@ -98,15 +98,27 @@ def union_feeds(feed_ca: DataFrame, feed_us: DataFrame) -> DataFrame:
     return conform_ca(feed_ca).unionByName(conform_us(feed_us))
 
 
-def tagged_feeds(feed_ca: DataFrame, feed_us: DataFrame) -> DataFrame:
-    """Conformed rows of the configured feeds with ``feed`` and ``feed_vendor`` columns.
+FEED_VENDORS = {"ca": CA_VENDOR, "us_di": US_DI_VENDOR, "us_dom": US_DOM_VENDOR}
+
+
+def feed_rows(feed_ca: DataFrame, feed_us: DataFrame, feed: str) -> DataFrame:
+    """Conformed rows of one configured feed with ``feed`` and ``feed_vendor`` columns.
 
-    Every Canadian row belongs to the Canadian vendor; US rows belong to the
-    program their payment vendor names, and rows of other US vendors are left out.
+    Every Canadian row belongs to the Canadian vendor; a US feed is the US rows
+    whose payment vendor is that program's (a filter Parquet applies while scanning).
     """
-    ca = conform_ca(feed_ca).withColumns({"feed": F.lit("ca"), "feed_vendor": F.lit(CA_VENDOR).cast("long")})
-    us = (conform_us(feed_us)
-          .where(F.col("payment_vendor_nbr").isin(US_DI_VENDOR, US_DOM_VENDOR))
+    vendor = FEED_VENDORS[feed]
+    if feed == "ca":
+        rows = conform_ca(feed_ca)
+    else:
+        rows = conform_us(feed_us.where(F.col("payment_vendor_nbr") == vendor))
+    return rows.withColumns({"feed": F.lit(feed), "feed_vendor": F.lit(vendor).cast("long")})
+
+
+def tagged_feeds(feed_ca: DataFrame, feed_us: DataFrame) -> DataFrame:
+    """Conformed rows of all configured feeds; rows of other US vendors are left out."""
+    ca = feed_rows(feed_ca, feed_us, "ca")
+    us = (conform_us(feed_us.where(F.col("payment_vendor_nbr").isin(US_DI_VENDOR, US_DOM_VENDOR)))
           .withColumns({"feed": F.when(F.col("payment_vendor_nbr") == US_DI_VENDOR, F.lit("us_di"))
                         .otherwise(F.lit("us_dom")),
                         "feed_vendor": F.col("payment_vendor_nbr")}))
@@ -162,9 +174,10 @@ def appendable(rows: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFr
 
 
 def weekly_load_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
-                     with_feed: bool = False) -> DataFrame:
-    """The rows the weekly load appends: last week of each feed, once per (vendor, period)."""
-    last = tagged_feeds(feed_ca, feed_us).where(F.col("time_tag") == LAST_WEEK_TAG)
+                     with_feed: bool = False, feed: str | None = None) -> DataFrame:
+    """The rows the weekly load appends: last week of each feed (or of ``feed``), once per (vendor, period)."""
+    rows = tagged_feeds(feed_ca, feed_us) if feed is None else feed_rows(feed_ca, feed_us, feed)
+    last = rows.where(F.col("time_tag") == LAST_WEEK_TAG)
     out = appendable(last, facts, calendar)
     return out.select(*FACT_COLUMNS, *(["feed"] if with_feed else []))
 
@@ -392,14 +405,13 @@ def run_weekly_load(spark: SparkSession, tables_dir: str, facts_path: str) -> li
     facts = read_facts(spark, facts_path)
     outcomes = {r["feed"]: r.asDict() for r in load_outcomes(t.pos_feed_ca, t.pos_feed_us, facts,
                                                             t.fiscal_weeks).collect()}
-    rows = weekly_load_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, with_feed=True)
     report = []
     for feed in FEEDS:
         outcome = dict(outcomes[feed])
         if outcome["appended_rows"] > 0:
             try:
-                written = append(rows.where(F.col("feed") == feed).drop("feed"), facts_path,
-                                 partition_by=PARTITION_COLUMNS)
+                rows = weekly_load_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, feed=feed)
+                written = append(rows, facts_path, partition_by=PARTITION_COLUMNS)
                 outcome["appended_rows"] = written.rows
             except Exception as err:
                 outcome.update(outcome="failed", appended_rows=0, message=str(err)[:500])
