@@ -125,3 +125,30 @@ def test_filter_weeks(spark, tiny):
     by_list = pos.filter_weeks(rows, label).count()
     by_frame = pos.filter_weeks(rows, spark.createDataFrame([(label,), (label,)], "feed_week string")).count()
     assert by_list == by_frame == rows.where(F.col("feed_week") == label).count() > 0
+
+
+changes = st.lists(st.tuples(st.sampled_from(["add", "edit", "delete", "bogus"]), st.integers(0, 5),
+                             st.integers(0, 99)), max_size=25)
+
+
+@settings(max_examples=15, deadline=None)
+@given(start=st.sets(st.integers(0, 5), max_size=5), batch=changes)
+def test_change_set_matches_simulation(spark, start, batch):
+    stamp = datetime.datetime(2026, 1, 1)
+    table = spark.createDataFrame([(k, k * 10) for k in sorted(start)], "k long, v long")
+    rows_in = [(a, k, v, i) for i, (a, k, v) in enumerate(batch)]
+    change_df = spark.createDataFrame(rows_in, "action string, k long, v long, seq long")
+    result, _ = apply_change_set(table, change_df, ["k"], ["v"], user_id=1, as_of=stamp)
+    state = {k: k * 10 for k in start}
+    last = {}
+    for a, k, v, i in rows_in:
+        last[k] = (a, v)
+    expected = dict(state)
+    for k, (a, v) in last.items():
+        if a == "add" and k not in state:
+            expected[k] = v
+        elif a == "edit" and k in state:
+            expected[k] = v
+        elif a == "delete" and k in state:
+            del expected[k]
+    assert {r.k: r.v for r in result.collect()} == expected
