@@ -67,11 +67,12 @@ def line_detail(lines: DataFrame, items: DataFrame) -> DataFrame:
     master item, or the item allows description edits; otherwise the item's.
     The amount treats a NULL price or quantity as 0.
     """
+    # Item rows equal in (id, organization) are copies, so a distinct leaves one row per id.
     master = (items.where(F.col("organization_id") == MASTER_ORG)
-              .groupBy(F.col("inventory_item_id").alias("item_id"))
-              .agg(F.first("item_number").alias("item_number"),
-                   F.first("description").alias("_item_description"),
-                   F.first("allow_item_desc_update_flag").alias("_allow_edit")))
+              .select(F.col("inventory_item_id").alias("item_id"), "item_number",
+                      F.col("description").alias("_item_description"),
+                      F.col("allow_item_desc_update_flag").alias("_allow_edit"))
+              .distinct())
     zero = F.lit(0)
     own_text = (F.col("item_id").isNull() | F.col("item_number").isNull()
                 | F.coalesce(F.col("_allow_edit") == "Y", F.lit(False)))
