@@ -43,10 +43,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report_jobs() -> dict:
     from lumenline.plans import inventory, pos, purchasing, reports, uploads
-    from lumenline.sources import uploads as upload_files
-
+    
     jobs = {}
-    for module in (pos, uploads, reports, inventory, purchasing, upload_files):
+    for module in (pos, uploads, reports, inventory, purchasing):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):

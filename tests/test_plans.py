@@ -6,7 +6,6 @@ import io
 import pytest
 
 from lumenline.plans import inventory, pos, purchasing, reports, uploads
-from lumenline.sources import uploads as upload_files
 
 
 def _plan(df) -> str:
@@ -30,7 +29,7 @@ def test_uploads_push_the_layout(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [
-    pos.pos_weekly_load, pos.pos_refused_rows, pos.pos_backfill, upload_files.upload_parse_literal,
+    pos.pos_weekly_load, pos.pos_refused_rows, pos.pos_backfill, uploads.upload_parse_literal,
     uploads.upload_outcomes, reports.items_without_credit, inventory.item_availability,
     purchasing.po_line_detail,
 ])

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenline.plans import pos, uploads
-from lumenline.sources import uploads as upload_files
 from lumenline.sources.tables import Tables
 
 
@@ -27,7 +26,7 @@ def test_loaded_and_missing_weeks_partition_the_calendar(spark, base):
 
 
 def test_upload_rows_are_all_accounted_for(spark, base):
-    files = {r.file_name: r for r in upload_files.upload_admit(spark, base).collect()}
+    files = {r.file_name: r for r in uploads.upload_admit(spark, base).collect()}
     for r in uploads.upload_outcomes(spark, base).collect():
         f = files[r.file_name]
         if f.admitted:

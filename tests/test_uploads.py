@@ -4,13 +4,12 @@ import pytest
 
 from lumenline.plans import sql_text
 from lumenline.plans import uploads as up
-from lumenline.sources import uploads as src
 from tests.helpers import assert_same
 
 CASES = [
-    (src.upload_admit, up, "uploaded_files"),
-    (src.upload_parse_literal, up, "literal_fields"),
-    (src.upload_parse_na, up, "na_fields"),
+    (up.upload_admit, up, "uploaded_files"),
+    (up.upload_parse_literal, up, "literal_fields"),
+    (up.upload_parse_na, up, "na_fields"),
     (up.resolve_item_ids, up, "item_number_ids"),
     (up.resolve_customer_ids, up, "customer_number_ids"),
     (up.parse_percent_values, up, "rate_values"),
