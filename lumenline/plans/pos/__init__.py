@@ -24,7 +24,7 @@ from lumenline.functions.columns import fiscal_period, measure, net_sales, prefi
 from lumenline.operators.bags import bag_difference
 from lumenline.schemas import POS_FACTS
 from lumenline.sinks.writes import append
-from lumenline.sources.tables import Tables
+from lumenline.sources.tables import Tables, read_if_present
 
 # Payment vendor numbers of the three feeds, as configured for the retailer.
 CA_VENDOR = 30050001
@@ -389,8 +389,15 @@ PARTITION_COLUMNS = ["payment_vendor_nbr", "forecastperiod"]
 
 
 def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
-    """The fact table at ``facts_path`` (one file or a folder partitioned by vendor and period)."""
-    return spark.read.schema(POS_FACTS).parquet(facts_path).select(*FACT_COLUMNS)
+    """The fact table at ``facts_path`` (one file or a folder partitioned by vendor and period).
+
+    A path nothing has been written to yet reads as an empty table, so the first
+    load into a new folder works like any other.
+    """
+    facts = read_if_present(spark, facts_path, POS_FACTS)
+    if facts is None:
+        return spark.createDataFrame([], POS_FACTS)
+    return facts.select(*FACT_COLUMNS)
 
 
 def run_weekly_load(spark: SparkSession, tables_dir: str, facts_path: str) -> list[dict]:

@@ -101,3 +101,10 @@ def test_command_line_weekly_load(spark, sf001, scratch, capsys):
     report = os.path.join(scratch, "report")
     assert main(["report", "--tables", sf001, "--job", "pos_missing_weeks", "--out", report]) == 0
     assert spark.read.parquet(report).count() == pos.pos_missing_weeks(spark, sf001).count()
+
+
+def test_first_load_into_a_new_folder(spark, tiny, scratch):
+    target = os.path.join(scratch, "fresh")
+    report = pos.run_weekly_load(spark, tiny, target)
+    assert all(r["outcome"] in ("loaded", "empty", "unknown_period") for r in report)
+    assert pos.read_facts(spark, target).count() == sum(r["appended_rows"] for r in report) > 0
