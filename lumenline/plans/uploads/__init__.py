@@ -413,8 +413,9 @@ def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int
       ``weekly_ad`` (a copy of the stored table is made first, then appended to);
     * allowances, LED expense, competitor prices, credits: the accepted rows of
       the last file with any become the new table; with none, nothing is written;
-    * PO prices: the stage holds the accepted rows of the last file; valid staged
-      rows set the unit price of their open lines in a new ``po_lines`` snapshot;
+    * PO prices: the stage holds every file's accepted rows with the status and
+      message of their checks, for review; valid rows set the unit price of their
+      open lines in a new ``po_lines`` snapshot;
     * descriptions and dimensions: a new ``item_master`` snapshot.
 
     Returns the per-file outcomes.
@@ -442,13 +443,12 @@ def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int
     for name, checked, cols in replacing:
         replace(audit_stamp(latest_accepted_file(checked).select(*cols), user_id, as_of), out(name))
 
-    prices = check_po_prices(t.upload_lines)
-    last_file = prices.agg(F.max("file_name").alias("file_name"))
-    staged = prices.join(last_file, "file_name").where(F.col("status") == "accepted")
-    stage(staged.select("po_number", "vendor_site", "item_number", "factory_cost"), out("po_price_stage"),
-          ["po_number", "vendor_site", "item_number", "factory_cost"])
-    all_staged = prices.where(F.col("status") == "accepted")
-    checked_prices = apply_po_price_checks(all_staged, t.po_headers, t.po_lines, items)
+    staged = check_po_prices(t.upload_lines).where(F.col("status") == "accepted")
+    checked_prices = apply_po_price_checks(staged, t.po_headers, t.po_lines, items)
+    stage(checked_prices.select("file_name", "line_no", "po_number", "vendor_site", "item_number", "factory_cost",
+                                "status", "error_message"), out("po_price_stage"),
+          ["file_name", "line_no", "po_number", "vendor_site", "item_number", "factory_cost", "status",
+           "error_message"])
     replace(priced_lines(checked_prices, t.po_headers, t.po_lines, items), out("po_lines"))
 
     described = described_items(check_item_descriptions(t.upload_lines, items), items)
