@@ -32,13 +32,17 @@ def prefixed_upc(upc) -> Column:
 
 
 def measure(c) -> Column:
-    """A feed measure as decimal(18,4), rounded half up; NaN becomes NULL."""
-    return nan_to_null(c).cast(MONEY)
+    """A feed measure as decimal(18,4), rounded half up.
+
+    NaN, infinities and values too large for the column become NULL, so one
+    broken measure does not stop a whole load.
+    """
+    return nan_to_null(c).try_cast(MONEY)
 
 
 def net_sales(gross, returns) -> Column:
     """Sales before returns plus the (negative) return amount; NULL if either is NULL."""
-    return (_col(gross) + _col(returns)).cast(MONEY)
+    return (_col(gross) + _col(returns)).try_cast(MONEY)
 
 
 def is_plain_number(c) -> Column:

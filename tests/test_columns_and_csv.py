@@ -149,3 +149,8 @@ def test_landing_zone_round_trip(spark, scratch):
         ("led_expense_20250101_0000001.csv", 4): ([None, None], True),
         ("comp_shop_20250102_0000002.CSV", 2): (["AB-1", "9.99", "Rival, Inc.", None], True),
     }
+
+
+def test_broken_measures_become_null(spark):
+    for value in (float("inf"), float("-inf"), 1e20):
+        assert _one(spark, C.measure, value, "double") is None
