@@ -152,3 +152,31 @@ def test_change_set_matches_simulation(spark, start, batch):
         elif a == "delete" and k in state:
             del expected[k]
     assert {r.k: r.v for r in result.collect()} == expected
+
+
+policy_rows = st.lists(st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.sampled_from([None, -1, 0, 5])),
+                       max_size=30)
+
+
+@settings(max_examples=15, deadline=None)
+@given(policy_rows)
+def test_apply_policy_matches_simulation(spark, data):
+    rows = [(f, i, v) for i, (f, v) in enumerate(data)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, v long")
+    rules = [Rule("missing", F.col("v").isNull(), aborts=False), Rule("negative", F.col("v") < 0),
+             Rule("zero", F.col("v") == 0, aborts=False)]
+    got = {r.line_no: (r.status, r.reason) for r in apply_policy(df, rules).collect()}
+
+    def reason(v):
+        if v is None:
+            return "missing"
+        if v < 0:
+            return "negative"
+        if v == 0:
+            return "zero"
+        return None
+
+    aborted = {f for f, _, v in rows if reason(v) == "negative"}
+    want = {i: ("rejected" if reason(v) else ("aborted" if f in aborted else "accepted"), reason(v))
+            for f, i, v in rows}
+    assert got == want
