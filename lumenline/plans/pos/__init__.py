@@ -45,7 +45,6 @@ MEASURES = ["store_weeks", "str_oh_units_wkly", "sales_units_before_returns", "r
 FACT_VALUE_COLUMNS = ["forecastperiod", "payment_vendor_nbr", "merch_vendor_nbr", "merch_vendor", "week",
                       "category", "sku", "upc", "storenumber", "model_number"] + MEASURES
 FACT_COLUMNS = ["processtime"] + FACT_VALUE_COLUMNS
-CONFORMED_COLUMNS = FACT_VALUE_COLUMNS + ["time_tag", "feed_week"]
 
 
 def _conformed(period, vendor, merch_nbr, merch_vendor, week, category, sku, upc, store, model,

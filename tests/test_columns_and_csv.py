@@ -154,3 +154,22 @@ def test_landing_zone_round_trip(spark, scratch):
 def test_broken_measures_become_null(spark):
     for value in (float("inf"), float("-inf"), 1e20):
         assert _one(spark, C.measure, value, "double") is None
+
+
+def test_more_text_formats(spark):
+    df = spark.createDataFrame([(datetime.date(2025, 3, 2), datetime.date(2025, 3, 8),
+                                 datetime.datetime(2025, 3, 2, 14, 5, 59), "")],
+                               "a date, b date, t timestamp_ntz, s string")
+    row = df.select(C.date_range_text("a", "b").alias("r"), C.minute_text("t").alias("m"),
+                    C.empty_to_null("s").alias("e")).first()
+    assert (row.r, row.m, row.e) == ("03/02/2025 - 03/08/2025", "2025-03-02 14:05", None)
+
+
+def test_query_with_binds(spark):
+    from lumenline.sources.external import query_with_binds
+
+    items = spark.createDataFrame([(1, "A"), (2, "B")], "ID long, Item_Number string")
+    got = query_with_binds(spark, "SELECT ID, Item_Number FROM {items} WHERE ID = :wanted", {"wanted": 2},
+                           items=items)
+    assert got.columns == ["id", "item_number"]
+    assert [tuple(r) for r in got.collect()] == [(2, "B")]
