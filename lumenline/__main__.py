@@ -56,6 +56,7 @@ def _report_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; prints its report as JSON and returns the exit code."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"lumenline-{args.command}")
     if args.command == "weekly-load":

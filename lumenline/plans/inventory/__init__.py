@@ -131,27 +131,33 @@ def organizations_with_units(organizations: DataFrame, operating_units: DataFram
 # Jobs of (spark, base_dir).
 
 def inv_on_hand_qty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-hand quantity per item, organization and sub-inventory."""
     return quantity_by_type(Tables(spark, base_dir).stock_balances, ONHAND, "onhand_qty")
 
 
 def inv_allocated_qty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reserved quantity per item, organization and sub-inventory."""
     return quantity_by_type(Tables(spark, base_dir).stock_balances, RESERVED, "allocated_qty")
 
 
 def inv_available_qty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On hand, reserved and available (on hand minus reserved) per item, organization and sub-inventory."""
     return available_quantities(Tables(spark, base_dir).stock_balances)
 
 
 def inv_open_po_qty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantity still to be received per item on open lines of approved purchase orders."""
     t = Tables(spark, base_dir)
     return open_po_quantities(t.po_lines, t.po_headers)
 
 
 def item_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock picture per warehouse item: FG on hand, reserved, available, open PO quantity and a locator."""
     t = Tables(spark, base_dir)
     return availability(t.item_master, t.stock_balances, t.po_lines, t.po_headers)
 
 
 def item_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse item attributes with the default stock locator of each item."""
     t = Tables(spark, base_dir)
     return default_locators(t.item_master, t.stock_balances)

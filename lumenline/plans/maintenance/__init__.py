@@ -28,6 +28,7 @@ def _value_rules(action: Column, rules: dict[str, Column]) -> dict[str, Column]:
 
 
 def with_errors(changes: DataFrame, key_rules: dict[str, Column], value_rules: dict[str, Column]) -> DataFrame:
+    """Add an ``errors`` array: key rules apply to every change, value rules to adds and edits."""
     rules = dict(key_rules)
     rules.update(_value_rules(F.col("action"), value_rules))
     return changes.withColumn("errors", broken_rules(rules))
@@ -91,6 +92,7 @@ def maintain_item_credits(table: DataFrame, changes: DataFrame, user_id: int, as
 
 # Form rules: each form's fields and the rules they must keep.
 def form_rules(form: str) -> dict[str, Column]:
+    """The rules of one entry form, by name; a rule's column is true when the row breaks it."""
     c = F.col
     rules = {
         "allowance": {"customer_id required": c("customer_id").isNull(),

@@ -157,6 +157,7 @@ def held_keys(facts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def process_dates(calendar: DataFrame) -> DataFrame:
+    """Each calendar period with its process date: the report end date plus two days."""
     return calendar.select("forecastperiod",
                            F.date_add("reportendingdate", PROCESS_DAY_OFFSET).alias("processtime"))
 
@@ -321,63 +322,76 @@ def backfill_plan(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, cale
 # Jobs of (spark, base_dir): read the tables under base_dir and return the lazy result.
 
 def pos_conform_ca(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every Canadian feed row in the common POS columns, with its time tag and week-filter label."""
     return conform_ca(Tables(spark, base_dir).pos_feed_ca)
 
 
 def pos_conform_us(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of both US feeds in the common POS columns, with its time tag and week-filter label."""
     return conform_us(Tables(spark, base_dir).pos_feed_us)
 
 
 def pos_union_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All conformed rows of the three feeds in one table, repeats kept."""
     t = Tables(spark, base_dir)
     return union_feeds(t.pos_feed_ca, t.pos_feed_us)
 
 
 def pos_weekly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows this week's load appends: each feed's last week, once per vendor and period, with the process date."""
     t = Tables(spark, base_dir)
     return weekly_load_rows(t.pos_feed_ca, t.pos_feed_us, t.pos_facts, t.fiscal_weeks)
 
 
 def pos_load_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed: last-week rows, periods, rows the load appends and the outcome word."""
     t = Tables(spark, base_dir)
     return load_outcomes(t.pos_feed_ca, t.pos_feed_us, t.pos_facts, t.fiscal_weeks)
 
 
 def pos_batch_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every (vendor, period) in the feeds with its row count and whether it is new, loaded or unknown."""
     t = Tables(spark, base_dir)
     return batch_keys(t.pos_feed_ca, t.pos_feed_us, t.pos_facts, t.fiscal_weeks)
 
 
 def pos_refused_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late or restated feed rows of already loaded pairs that the once-only load refuses."""
     t = Tables(spark, base_dir)
     return refused_rows(t.pos_feed_ca, t.pos_feed_us, t.pos_facts)
 
 
 def pos_loaded_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar weeks each vendor already has facts for."""
     t = Tables(spark, base_dir)
     return loaded_weeks(t.pos_facts, t.fiscal_weeks)
 
 
 def pos_missing_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar weeks without facts for each configured vendor, newest first, future weeks included."""
     t = Tables(spark, base_dir)
     return missing_weeks(t.pos_facts, t.fiscal_weeks)
 
 
 def pos_latest_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest loaded period of each configured vendor, NULL when it has none."""
     return latest_period(Tables(spark, base_dir).pos_facts)
 
 
 def pos_latest_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar label and dates of the latest period loaded for any vendor."""
     t = Tables(spark, base_dir)
     return latest_week(t.pos_facts, t.fiscal_weeks)
 
 
 def pos_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows that fill every missing (vendor, week) the feeds can supply, matched on the long week label."""
     t = Tables(spark, base_dir)
     return backfill_rows(t.pos_feed_ca, t.pos_feed_us, t.pos_facts, t.fiscal_weeks)
 
 
 def pos_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vendor's missing weeks with how many feed rows could fill them."""
     t = Tables(spark, base_dir)
     return backfill_plan(t.pos_feed_ca, t.pos_feed_us, t.pos_facts, t.fiscal_weeks)
 

@@ -34,6 +34,7 @@ def status_text(headers: DataFrame) -> F.Column:
 
 
 def statuses(headers: DataFrame) -> DataFrame:
+    """Display status of every purchase order."""
     return headers.select("po_header_id", status_text(headers).alias("po_status"))
 
 
@@ -107,18 +108,22 @@ def effective_categories(categories: DataFrame, category_sets: DataFrame, set_na
 # Jobs of (spark, base_dir).
 
 def po_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display status of each purchase order from its approval state and flags."""
     return statuses(Tables(spark, base_dir).po_headers)
 
 
 def po_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase orders past entry that are neither quotations nor expense orders, newest first."""
     return listed_pos(Tables(spark, base_dir).po_headers)
 
 
 def po_header_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per purchase order with lines, the total of price times quantity with supplier, site, type and status."""
     t = Tables(spark, base_dir)
     return header_totals(t.po_headers, t.po_lines)
 
 
 def po_line_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase order line with item number, the description to show, unit, price, quantity and amount."""
     t = Tables(spark, base_dir)
     return line_detail(t.po_lines, t.item_master)

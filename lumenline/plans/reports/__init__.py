@@ -28,6 +28,7 @@ PAIR_BUCKETS = 64
 
 
 def org_items(items: DataFrame, org: int) -> DataFrame:
+    """Item rows of one organization."""
     return items.where(F.col("organization_id") == org)
 
 
@@ -87,20 +88,24 @@ def item_page_rows(items: DataFrame, page: int = 1, per_page: int = ITEMS_PER_PA
 
 
 def item_type_rows(items: DataFrame) -> DataFrame:
+    """Every item row with its type code and display label."""
     return items.select("inventory_item_id", "organization_id", "item_type",
                         item_type_label("item_type").alias("item_type_label"))
 
 
 def led_table(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+    """The LED expense table the latest upload leaves: item id and rate."""
     return latest_accepted_file(check_led_expense(upload_lines, items)).select("inventory_item_id", "led_expense")
 
 
 def comp_shop_table(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+    """The competitor price table the latest upload leaves."""
     return latest_accepted_file(check_comp_shop(upload_lines, items)).select(
         "inventory_item_id", "our_retail", "brand", "price")
 
 
 def credit_table(upload_lines: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer item credit table the latest upload leaves."""
     return latest_accepted_file(check_item_credits(upload_lines, items, customers)).select(
         "customer_id", "inventory_item_id", "cm")
 
@@ -158,58 +163,70 @@ def items_lacking_credit(credits: DataFrame, items: DataFrame, buckets: int = PA
 # Jobs of (spark, base_dir).
 
 def ad_spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored weekly ad spend with customer and master item, newest first."""
     t = Tables(spark, base_dir)
     return ad_spend_rows(t.weekly_ad, t.cust_accounts, t.item_master)
 
 
 def allowance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers' allowance and commission as percentages, missing rates as zero, by name."""
     t = Tables(spark, base_dir)
     return allowance_rows(t.cust_allowance, t.cust_accounts)
 
 
 def customers_without_allowance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers that have no allowance row, by name."""
     t = Tables(spark, base_dir)
     return customers_lacking_allowance(t.cust_allowance, t.cust_accounts)
 
 
 def format_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allowance and commission percentages as report text with two decimals and a percent sign."""
     t = Tables(spark, base_dir)
     return allowance_texts(t.cust_allowance, t.cust_accounts)
 
 
 def item_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master-organization items with id and number, by number."""
     return master_item_list(Tables(spark, base_dir).item_master)
 
 
 def item_page(spark: SparkSession, base_dir: str, page: int = 1) -> DataFrame:
+    """One page of 20 master items in number order, with the page count."""
     return item_page_rows(Tables(spark, base_dir).item_master, page)
 
 
 def item_type_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item type codes turned into their display labels."""
     return item_type_rows(Tables(spark, base_dir).item_master)
 
 
 def led_expense_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse items with the LED expense the latest upload leaves, as a percentage, by number."""
     t = Tables(spark, base_dir)
     return led_expense_rows(led_table(t.upload_lines, t.item_master), t.item_master)
 
 
 def items_without_led_expense(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse items that have no LED expense row."""
     t = Tables(spark, base_dir)
     return items_lacking_led_expense(led_table(t.upload_lines, t.item_master), t.item_master)
 
 
 def comp_shop_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse items with our retail price and each competitor's brand and price, by number."""
     t = Tables(spark, base_dir)
     return comp_shop_rows(comp_shop_table(t.upload_lines, t.item_master), t.item_master)
 
 
 def item_credit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit amounts per customer and master item with names, from the latest credit upload."""
     t = Tables(spark, base_dir)
     return credit_rows(credit_table(t.upload_lines, t.item_master, t.cust_accounts), t.cust_accounts,
                        t.item_master)
 
 
 def items_without_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each customer holding credits, the master items it has no credit for."""
     t = Tables(spark, base_dir)
     return items_lacking_credit(credit_table(t.upload_lines, t.item_master, t.cust_accounts), t.item_master)

@@ -43,10 +43,12 @@ WAREHOUSE_ORG = 103
 
 
 def literal_rows(upload_lines: DataFrame, layout: str) -> DataFrame:
+    """Parsed rows of one layout whose loader keeps tokens such as NA as text."""
     return parse_uploads(upload_lines, LITERAL_LAYOUTS).where(F.col("layout") == layout)
 
 
 def na_rows(upload_lines: DataFrame, layout: str) -> DataFrame:
+    """Parsed rows of one item layout, missing-value tokens as NULL."""
     return parse_uploads(upload_lines, NA_LAYOUTS, NA_TOKENS).where(F.col("layout") == layout)
 
 
@@ -109,6 +111,7 @@ def check_ad_spend(upload_lines: DataFrame, items: DataFrame, customers: DataFra
 
 
 def check_allowances(upload_lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Allowance rows with customer id, rates, status and reason; every failed check aborts the file."""
     rows = _resolve_customer(literal_rows(upload_lines, "allowance"), 2, customers)
     rules = [
         Rule("width", ~F.col("width_ok")),
@@ -122,6 +125,7 @@ def check_allowances(upload_lines: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def check_led_expense(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+    """LED expense rows with item id, rate, status and reason; only a bad rate aborts the file."""
     rows = _resolve_item(literal_rows(upload_lines, "led_expense"), 1, items)
     rules = [
         Rule("width", ~F.col("width_ok"), aborts=False),
@@ -134,6 +138,7 @@ def check_led_expense(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def check_comp_shop(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Competitor price rows with item id, prices (blank as 0), brand, status and reason; only a bad price aborts."""
     rows = _resolve_item(literal_rows(upload_lines, "comp_shop"), 1, items)
     rules = [
         Rule("width", ~F.col("width_ok"), aborts=False),
@@ -150,6 +155,7 @@ def check_comp_shop(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def check_item_credits(upload_lines: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Item credit rows with ids, amount, status and reason; the item is checked before the customer; all abort."""
     rows = _resolve_item(literal_rows(upload_lines, "item_credit"), 2, items)
     rows = _resolve_customer(rows, 1, customers)
     rules = [
@@ -164,6 +170,7 @@ def check_item_credits(upload_lines: DataFrame, items: DataFrame, customers: Dat
 
 
 def check_po_prices(upload_lines: DataFrame) -> DataFrame:
+    """PO price change rows as staged: text keys, numeric cost, status and reason; keys are checked later."""
     rows = literal_rows(upload_lines, "po_price")
     rules = [
         Rule("width", ~F.col("width_ok")),
@@ -464,14 +471,17 @@ def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int
 # Jobs of (spark, base_dir).
 
 def upload_admit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every uploaded file with its layout, whether its extension is admitted, and its line counts."""
     return admit_files(Tables(spark, base_dir).upload_lines)
 
 
 def upload_parse_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines of admitted files of the six literal layouts split into text fields, with the width check."""
     return parse_uploads(Tables(spark, base_dir).upload_lines, LITERAL_LAYOUTS)
 
 
 def upload_parse_na(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines of admitted item-description and item-dimension files split into fields, NA tokens as NULL."""
     return parse_uploads(Tables(spark, base_dir).upload_lines, NA_LAYOUTS, NA_TOKENS)
 
 
@@ -480,35 +490,42 @@ def _drop_internal(df: DataFrame) -> DataFrame:
 
 
 def load_ad_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ad-spend upload row with resolved ids, parsed values, status and reason."""
     t = Tables(spark, base_dir)
     return _drop_internal(check_ad_spend(t.upload_lines, t.item_master, t.cust_accounts, t.weekly_ad))
 
 
 def load_allowances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every allowance upload row with customer id, rates, status and reason."""
     t = Tables(spark, base_dir)
     return _drop_internal(check_allowances(t.upload_lines, t.cust_accounts))
 
 
 def load_led_expense(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every LED expense upload row with item id, rate, status and reason."""
     t = Tables(spark, base_dir)
     return _drop_internal(check_led_expense(t.upload_lines, t.item_master))
 
 
 def load_comp_shop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every competitor price upload row with item id, prices, brand, status and reason."""
     t = Tables(spark, base_dir)
     return _drop_internal(check_comp_shop(t.upload_lines, t.item_master))
 
 
 def load_item_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item credit upload row with ids, amount, status and reason."""
     t = Tables(spark, base_dir)
     return _drop_internal(check_item_credits(t.upload_lines, t.item_master, t.cust_accounts))
 
 
 def stage_po_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every PO price change upload row as staged, with status and reason."""
     return _drop_internal(check_po_prices(Tables(spark, base_dir).upload_lines))
 
 
 def apply_po_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staged PO price change checked against its PO, site and open lines, with the lines it updates."""
     t = Tables(spark, base_dir)
     staged = check_po_prices(t.upload_lines).where(F.col("status") == "accepted")
     return apply_po_price_checks(staged, t.po_headers, t.po_lines, t.item_master).select(
@@ -516,34 +533,41 @@ def apply_po_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_item_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every description upload row with status, reason and the item rows it updates."""
     t = Tables(spark, base_dir)
     return _drop_internal(check_item_descriptions(t.upload_lines, t.item_master))
 
 
 def apply_item_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item rows of every organization after applying the accepted dimension uploads."""
     t = Tables(spark, base_dir)
     return dimension_updates(check_item_dimensions(t.upload_lines, t.item_master), t.item_master)
 
 
 def resolve_item_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item number used in uploads with its master item ids, NULL when none matches."""
     t = Tables(spark, base_dir)
     return resolve_item_numbers(t.upload_lines, t.item_master)
 
 
 def resolve_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer number used in uploads with its customer ids, NULL when none matches."""
     t = Tables(spark, base_dir)
     return resolve_customer_numbers(t.upload_lines, t.cust_accounts)
 
 
 def parse_percent_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every uploaded rate text with its numeric value."""
     return percent_values(Tables(spark, base_dir).upload_lines)
 
 
 def upload_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per uploaded file: admitted or not, its load's outcome, and its accepted and rejected rows."""
     t = Tables(spark, base_dir)
     return file_outcomes(t.upload_lines, t.item_master, t.cust_accounts, t.weekly_ad)
 
 
 def ad_spend_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded ad-spend rows whose item, customer and start date are already stored."""
     t = Tables(spark, base_dir)
     return ad_spend_conflict_rows(t.upload_lines, t.item_master, t.cust_accounts, t.weekly_ad)

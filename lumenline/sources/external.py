@@ -30,4 +30,5 @@ def query_with_binds(spark: SparkSession, text: str, binds: dict | None = None,
 
 
 def lower_case_columns(df: DataFrame) -> DataFrame:
+    """The same rows with lower-case column names."""
     return df.toDF(*[c.lower() for c in df.columns])

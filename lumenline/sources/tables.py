@@ -17,6 +17,7 @@ from lumenline import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where a table lives under a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
