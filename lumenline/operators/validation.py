@@ -31,16 +31,21 @@ def first_failure(rules: list[Rule]) -> Column:
     return expr
 
 
-def apply_policy(rows: DataFrame, rules: list[Rule], group: str = "file_name") -> DataFrame:
+def apply_policy(rows: DataFrame, rules: list[Rule], group: str = "file_name",
+                 with_status: bool = True) -> DataFrame:
     """Add ``reason``, ``status`` ('accepted', 'rejected' or 'aborted') and ``aborting``.
 
     A row with a reason is 'rejected'. The other rows of a ``group`` that holds a
-    row with an aborting reason are 'aborted'; the rest are 'accepted'.
+    row with an aborting reason are 'aborted'; the rest are 'accepted'. Without
+    ``with_status`` the status is left NULL and the per-group step is skipped, for
+    callers that aggregate ``reason`` and ``aborting`` themselves.
     """
     aborting = [r.reason for r in rules if r.aborts]
     checked = (rows.withColumn("reason", first_failure(rules))
                .withColumn("aborting", F.coalesce(F.col("reason").isin(*aborting), F.lit(False))
                            if aborting else F.lit(False)))
+    if not with_status:
+        return checked.withColumn("status", F.lit(None).cast("string"))
     stopped = (checked.where("aborting").select(group).distinct()
                .withColumn("_group_aborted", F.lit(True)))
     return (checked.join(stopped, group, "left")

@@ -86,7 +86,7 @@ def _missing_or_not_plain(pos: int) -> F.Column:
 
 
 def check_ad_spend(upload_lines: DataFrame, items: DataFrame, customers: DataFrame,
-                   weekly_ad: DataFrame) -> DataFrame:
+                   weekly_ad: DataFrame, with_status: bool = True) -> DataFrame:
     """Ad-spend rows with resolved ids, parsed amount and dates, and their status and reason."""
     rows = literal_rows(upload_lines, "ad_spend")
     rows = _resolve_item(rows, 1, items)
@@ -105,12 +105,12 @@ def check_ad_spend(upload_lines: DataFrame, items: DataFrame, customers: DataFra
         Rule("conflict", F.col("_stored")),
         Rule("bad_amount", _missing_or_not_plain(4)),
     ]
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", "inventory_item_id", "cust_account_id", "weekly_ad_amount", "date_from",
         "date_to", "status", "reason", "aborting")
 
 
-def check_allowances(upload_lines: DataFrame, customers: DataFrame) -> DataFrame:
+def check_allowances(upload_lines: DataFrame, customers: DataFrame, with_status: bool = True) -> DataFrame:
     """Allowance rows with customer id, rates, status and reason; every failed check aborts the file."""
     rows = _resolve_customer(literal_rows(upload_lines, "allowance"), 2, customers)
     rules = [
@@ -118,13 +118,13 @@ def check_allowances(upload_lines: DataFrame, customers: DataFrame) -> DataFrame
         Rule("unknown_customer", F.col("customer_id").isNull()),
         Rule("bad_rate", _not_plain(3) | _not_plain(4)),
     ]
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", "customer_id",
         plain_number(field(3), RATE).alias("allowance"), plain_number(field(4), RATE).alias("commission"),
         "status", "reason", "aborting")
 
 
-def check_led_expense(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+def check_led_expense(upload_lines: DataFrame, items: DataFrame, with_status: bool = True) -> DataFrame:
     """LED expense rows with item id, rate, status and reason; only a bad rate aborts the file."""
     rows = _resolve_item(literal_rows(upload_lines, "led_expense"), 1, items)
     rules = [
@@ -132,12 +132,12 @@ def check_led_expense(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
         Rule("unknown_item", F.col("inventory_item_id").isNull(), aborts=False),
         Rule("bad_rate", _not_plain(2)),
     ]
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", "inventory_item_id", plain_number(field(2), RATE).alias("led_expense"),
         "status", "reason", "aborting")
 
 
-def check_comp_shop(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+def check_comp_shop(upload_lines: DataFrame, items: DataFrame, with_status: bool = True) -> DataFrame:
     """Competitor price rows with item id, prices (blank as 0), brand, status and reason; only a bad price aborts."""
     rows = _resolve_item(literal_rows(upload_lines, "comp_shop"), 1, items)
     rules = [
@@ -146,7 +146,7 @@ def check_comp_shop(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
         Rule("bad_price", _not_plain(2) | _not_plain(4)),
     ]
     zero = F.lit(0).cast(MONEY)
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", "inventory_item_id",
         F.coalesce(plain_number(field(2), MONEY), zero).alias("our_retail"),
         field(3).alias("brand"),
@@ -154,7 +154,8 @@ def check_comp_shop(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
         "status", "reason", "aborting")
 
 
-def check_item_credits(upload_lines: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+def check_item_credits(upload_lines: DataFrame, items: DataFrame, customers: DataFrame,
+                       with_status: bool = True) -> DataFrame:
     """Item credit rows with ids, amount, status and reason; the item is checked before the customer; all abort."""
     rows = _resolve_item(literal_rows(upload_lines, "item_credit"), 2, items)
     rows = _resolve_customer(rows, 1, customers)
@@ -164,25 +165,25 @@ def check_item_credits(upload_lines: DataFrame, items: DataFrame, customers: Dat
         Rule("unknown_customer", F.col("customer_id").isNull()),
         Rule("bad_amount", _missing_or_not_plain(3)),
     ]
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", "customer_id", "inventory_item_id", plain_number(field(3), MONEY).alias("cm"),
         "status", "reason", "aborting")
 
 
-def check_po_prices(upload_lines: DataFrame) -> DataFrame:
+def check_po_prices(upload_lines: DataFrame, with_status: bool = True) -> DataFrame:
     """PO price change rows as staged: text keys, numeric cost, status and reason; keys are checked later."""
     rows = literal_rows(upload_lines, "po_price")
     rules = [
         Rule("width", ~F.col("width_ok")),
         Rule("bad_cost", _missing_or_not_plain(4)),
     ]
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", field(1).alias("po_number"), field(2).alias("vendor_site"),
         field(3).alias("item_number"), plain_number(field(4), MONEY).alias("factory_cost"),
         "status", "reason", "aborting")
 
 
-def check_item_descriptions(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+def check_item_descriptions(upload_lines: DataFrame, items: DataFrame, with_status: bool = True) -> DataFrame:
     """Description rows with status and reason; accepted rows count the item rows they update."""
     rows = na_rows(upload_lines, "item_description").withColumn("item_number", field(1))
     counts = items.groupBy("item_number").agg(F.count(F.lit(1)).alias("_item_rows"))
@@ -192,7 +193,7 @@ def check_item_descriptions(upload_lines: DataFrame, items: DataFrame) -> DataFr
         Rule("unknown_item", F.col("_item_rows").isNull(), aborts=False),
         Rule("blank_description", field(2).isNull(), aborts=False),
     ]
-    return apply_policy(rows, rules).select(
+    return apply_policy(rows, rules, with_status=with_status).select(
         "file_name", "line_no", "item_number", field(2).alias("description"), "status", "reason",
         F.when(F.col("status") == "accepted", F.col("_item_rows")).otherwise(F.lit(0)).cast("long")
         .alias("rows_updated"),
@@ -204,7 +205,7 @@ DIMENSION_FIELDS = ["mp_uom", "unit_weight", "unit_volume", "unit_length", "unit
 _DIMENSION_NUMBERS = {"unit_weight": 3, "unit_volume": 4, "unit_length": 5, "unit_height": 6, "unit_width": 7}
 
 
-def check_item_dimensions(upload_lines: DataFrame, items: DataFrame) -> DataFrame:
+def check_item_dimensions(upload_lines: DataFrame, items: DataFrame, with_status: bool = True) -> DataFrame:
     """Dimension rows in the template's field order with status and reason."""
     rows = na_rows(upload_lines, "item_dimension").withColumn("item_number", field(1))
     known = items.select("item_number").distinct().withColumn("_known", F.lit(True))
@@ -220,7 +221,7 @@ def check_item_dimensions(upload_lines: DataFrame, items: DataFrame) -> DataFram
     values = [field(2).alias("mp_uom")]
     values += [plain_number(field(pos), MONEY).alias(name) for name, pos in _DIMENSION_NUMBERS.items()]
     values.append(field(8).alias("box_label"))
-    return apply_policy(rows, rules).select("file_name", "line_no", "item_number", *values, "status", "reason",
+    return apply_policy(rows, rules, with_status=with_status).select("file_name", "line_no", "item_number", *values, "status", "reason",
                                             "aborting")
 
 
@@ -320,33 +321,37 @@ def percent_values(upload_lines: DataFrame) -> DataFrame:
 
 def file_outcomes(upload_lines: DataFrame, items: DataFrame, customers: DataFrame,
                   weekly_ad: DataFrame) -> DataFrame:
-    """Per uploaded file: admitted or not, the outcome of its layout's load, accepted and rejected rows."""
+    """Per uploaded file: admitted or not, the outcome of its layout's load, accepted and rejected rows.
+
+    The rows' reasons are aggregated per file directly: a file with an aborting
+    reason accepts nothing; otherwise its rows without a reason are accepted.
+    """
     checked = [
-        check_ad_spend(upload_lines, items, customers, weekly_ad),
-        check_allowances(upload_lines, customers),
-        check_led_expense(upload_lines, items),
-        check_comp_shop(upload_lines, items),
-        check_item_credits(upload_lines, items, customers),
-        check_po_prices(upload_lines),
-        check_item_descriptions(upload_lines, items),
-        check_item_dimensions(upload_lines, items),
+        check_ad_spend(upload_lines, items, customers, weekly_ad, with_status=False),
+        check_allowances(upload_lines, customers, with_status=False),
+        check_led_expense(upload_lines, items, with_status=False),
+        check_comp_shop(upload_lines, items, with_status=False),
+        check_item_credits(upload_lines, items, customers, with_status=False),
+        check_po_prices(upload_lines, with_status=False),
+        check_item_descriptions(upload_lines, items, with_status=False),
+        check_item_dimensions(upload_lines, items, with_status=False),
     ]
-    statuses = None
+    reasons = None
     for df in checked:
-        part = df.select("file_name", "status", "aborting")
-        statuses = part if statuses is None else statuses.unionByName(part)
-    per_file = statuses.groupBy("file_name").agg(
-        F.count(F.when(F.col("status") == "accepted", 1)).alias("_accepted"),
-        F.count(F.when(F.col("status") != "accepted", 1)).alias("_rejected"),
+        part = df.select("file_name", "reason", "aborting")
+        reasons = part if reasons is None else reasons.unionByName(part)
+    per_file = reasons.groupBy("file_name").agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("_clean"),
+        F.count(F.lit(1)).alias("_rows"),
         F.bool_or("aborting").alias("_aborted"))
+    accepted = F.when(F.coalesce(F.col("_aborted"), F.lit(False)), F.lit(0)).otherwise(F.coalesce("_clean", F.lit(0)))
     files = admit_files(upload_lines).join(per_file, "file_name", "left")
     return files.select(
         "file_name", "layout",
         F.when(~F.col("admitted"), "not_admitted").when(F.col("data_lines") == 0, "empty")
         .when(F.coalesce(F.col("_aborted"), F.lit(False)), "aborted").otherwise("loaded").alias("outcome"),
-        F.when(F.col("admitted"), F.coalesce("_accepted", F.lit(0))).otherwise(F.lit(0)).cast("long")
-        .alias("accepted"),
-        F.when(F.col("admitted"), F.coalesce("_rejected", F.lit(0))).otherwise(F.lit(0)).cast("long")
+        F.when(F.col("admitted"), accepted).otherwise(F.lit(0)).cast("long").alias("accepted"),
+        F.when(F.col("admitted"), F.coalesce("_rows", F.lit(0)) - accepted).otherwise(F.lit(0)).cast("long")
         .alias("rejected"))
 
 
