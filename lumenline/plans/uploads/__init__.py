@@ -428,7 +428,8 @@ def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int
     * PO prices: the stage holds every file's accepted rows with the status and
       message of their checks, for review; valid rows set the unit price of their
       open lines in a new ``po_lines`` snapshot;
-    * descriptions and dimensions: a new ``item_master`` snapshot.
+    * descriptions and dimensions: every row is staged with its status and
+      reason, and the accepted ones make a new ``item_master`` snapshot.
 
     Returns the per-file outcomes.
     """
@@ -463,8 +464,13 @@ def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int
            "error_message"])
     replace(priced_lines(checked_prices, t.po_headers, t.po_lines, items), out("po_lines"))
 
-    described = described_items(check_item_descriptions(t.upload_lines, items), items)
-    dims = dimension_updates(check_item_dimensions(t.upload_lines, described), described)
+    descriptions = check_item_descriptions(t.upload_lines, items)
+    stage(descriptions.drop("aborting"), out("item_description_stage"),
+          [c for c in descriptions.columns if c != "aborting"])
+    dimension_rows = check_item_dimensions(t.upload_lines, items)
+    stage(dimension_rows.drop("aborting"), out("item_dim_stage"), [c for c in dimension_rows.columns if c != "aborting"])
+    described = described_items(descriptions, items)
+    dims = dimension_updates(dimension_rows, described)
     key = ["inventory_item_id", "organization_id"]
     updated = (described.join(dims.select(*key, *[F.col(c).alias(f"_d_{c}") for c in DIMENSION_FIELDS]), key, "left")
                .select(*[F.coalesce(F.col(f"_d_{c}"), F.col(c)).alias(c) if c in DIMENSION_FIELDS else F.col(c)
