@@ -41,20 +41,25 @@ def build_session(master: str | None = None, app_name: str = "lumenline",
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    The folder comes from ``spark.checkpoint.dir``. Only a local session without
-    that setting gets one of its own (as in tests); a cluster session without it is
-    an error, because a machine-local folder would not survive a lost executor.
+    Only a local session without that setting gets one of its own (as in tests);
+    a cluster session without it is an error, because a machine-local folder would
+    not survive a lost executor.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lumenline-"))
         base = sc.getCheckpointDir()
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base[len("file:"):] if base.startswith("file:") else base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder name under the session's shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lumenline import schemas
 from lumenline.plans import pos
-from lumenline.session import work_dir
+from lumenline.session import checkpoint_dir, work_dir
 from lumenline.sinks.writes import append
 from lumenline.sources.tables import read_if_present
 
@@ -53,9 +53,10 @@ def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_fac
     batch = batch.persist()
     try:
         calendar = spark.read.schema(schemas.FISCAL_WEEKS).parquet(calendar_path)
-        # Only the pairs this batch touches are looked up, so partitioned facts are pruned.
-        before = pos.held_keys(_facts_now(spark, base_facts, target), batch).persist()
-        before.count()
+        # Only the pairs this batch touches are looked up, so partitioned facts are pruned. The
+        # result is checkpointed to the shared folder: if an executor is lost later in the batch,
+        # it is read back as it was before this batch's appends, never recomputed after them.
+        before = pos.held_keys(_facts_now(spark, base_facts, target), batch).checkpoint()
         for feed in pos.FEEDS:
             rows = batch.where(F.col("feed") == feed)
             accepted = (rows.join(pos.process_dates(calendar), "forecastperiod")
@@ -64,7 +65,6 @@ def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_fac
         late = batch.join(before, pos.KEY, "left_semi")
         (late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(os.path.join(refused, f"batch_id={batch_id}")))
-        before.unpersist()
     finally:
         batch.unpersist()
 
@@ -77,6 +77,7 @@ def run_pos_stream(spark: SparkSession, feeds_dir: str, base_facts: str, calenda
     suits a scheduled run; restarting with the same ``checkpoint`` resumes where
     it stopped without reloading anything.
     """
+    checkpoint_dir(spark)
     ca = pos.conform_ca(_stream(spark, feeds_dir, "pos_feed_ca", schemas.POS_FEED_CA)).withColumn("feed", F.lit("ca"))
     us = (pos.conform_us(_stream(spark, feeds_dir, "pos_feed_us", schemas.POS_FEED_US))
           .withColumn("feed", F.when(F.col("payment_vendor_nbr") == pos.US_DI_VENDOR, F.lit("us_di"))
