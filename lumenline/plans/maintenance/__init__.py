@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenline.functions.columns import percent_to_fraction
-from lumenline.operators.changes import ADD, DELETE, EDIT, apply_change_set
+from lumenline.operators.changes import ADD, EDIT, apply_change_set
 from lumenline.operators.validation import below, broken_rules, not_flag, text_length_between
 from lumenline.schemas import MONEY
 
