@@ -1,4 +1,3 @@
-
 import pytest
 
 from lumenline.plans import sql_text
