@@ -108,3 +108,19 @@ def test_first_load_into_a_new_folder(spark, tiny, scratch):
     report = pos.run_weekly_load(spark, tiny, target)
     assert all(r["outcome"] in ("loaded", "empty", "unknown_period") for r in report)
     assert pos.read_facts(spark, target).count() == sum(r["appended_rows"] for r in report) > 0
+
+
+def test_command_line_backfill_and_uploads(spark, tiny, scratch, capsys):
+    import json
+
+    from lumenline.__main__ import main
+
+    target = _partitioned_copy(spark, tiny, scratch)
+    assert main(["backfill", "--tables", tiny, "--facts", target]) == 0
+    result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert result["rows_appended"] == pos.pos_backfill(spark, tiny).count()
+    out = os.path.join(scratch, "snapshots")
+    assert main(["uploads", "--tables", tiny, "--out", out, "--user", "7"]) == 0
+    outcomes = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert {r["outcome"] for r in outcomes} <= {"not_admitted", "empty", "aborted", "loaded"}
+    assert os.path.exists(os.path.join(out, "weekly_ad.parquet"))
