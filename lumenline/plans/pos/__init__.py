@@ -195,10 +195,12 @@ def load_outcomes(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, cale
     flagged = (last.join(held, KEY, "left").join(known, "forecastperiod", "left")
                .withColumn("_held", F.coalesce("_held", F.lit(False)))
                .withColumn("_known", F.coalesce("_known", F.lit(False))))
-    per_feed = flagged.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("last_week_rows"),
-        F.count_distinct("forecastperiod").alias("periods"),
-        F.sum(F.when(~F.col("_held") & F.col("_known"), 1).otherwise(0)).alias("appended_rows"),
+    # Rows are first counted per pair (map-side), so the per-feed step sees one row per pair.
+    per_pair = flagged.groupBy("feed", *KEY, "_held", "_known").agg(F.count(F.lit(1)).alias("_n"))
+    per_feed = per_pair.groupBy("feed").agg(
+        F.sum("_n").alias("last_week_rows"),
+        F.size(F.collect_set("forecastperiod")).alias("periods"),
+        F.sum(F.when(~F.col("_held") & F.col("_known"), F.col("_n")).otherwise(0)).alias("appended_rows"),
         F.bool_and("_held").alias("_all_held"))
     feeds = spark.createDataFrame([(f, i) for i, f in enumerate(FEEDS)], "feed string, _order int")
     return (feeds.join(per_feed, "feed", "left")
