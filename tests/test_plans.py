@@ -28,12 +28,21 @@ def test_uploads_push_the_layout(spark, sf001):
     assert "PushedFilters" in plan and "ad_spend" in plan
 
 
-@pytest.mark.parametrize("job", [
-    pos.pos_weekly_load, pos.pos_refused_rows, pos.pos_backfill, uploads.upload_parse_literal,
-    uploads.upload_outcomes, reports.items_without_credit, inventory.item_availability,
-    purchasing.po_line_detail,
-])
-def test_no_python_in_plans(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
+def _jobs():
+    jobs = []
+    for module in (pos, uploads, reports, inventory, purchasing):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            code = getattr(fn, "__code__", None)
+            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and code is not None
+                    and code.co_varnames[:2] == ("spark", "base_dir")):
+                jobs.append(fn)
+    return jobs
+
+
+@pytest.mark.parametrize("job", _jobs(), ids=lambda f: f.__name__)
+def test_no_python_in_plans(spark, tiny, job):
+    plan = _plan(job(spark, tiny))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
