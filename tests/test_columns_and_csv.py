@@ -173,3 +173,27 @@ def test_query_with_binds(spark):
                            items=items)
     assert got.columns == ["id", "item_number"]
     assert [tuple(r) for r in got.collect()] == [(2, "B")]
+
+
+rate_texts = st.builds(lambda sign, whole, frac, pct, pad: f"{pad}{sign}{whole}{frac}{pct}{pad}",
+                       st.sampled_from(["", "-", "+"]), st.integers(0, 999).map(str),
+                       st.one_of(st.just(""), st.integers(0, 99999).map(lambda n: f".{n}")),
+                       st.sampled_from(["", "%", " %"]), st.sampled_from(["", " "]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(rate_texts, st.sampled_from(["x", "1..2", "%", "$1"])), min_size=1, max_size=40))
+def test_parse_percent_matches_decimal_arithmetic(spark, texts):
+    import re
+    from decimal import ROUND_HALF_UP
+
+    def want(text):
+        body = text.replace("%", "").strip() if "%" in text else text.strip()
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", body):
+            return None
+        value = Decimal(body) / 100 if "%" in text else Decimal(body)
+        return value.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r.y for r in df.select(C.parse_percent("x").alias("y")).collect()]
+    assert got == [want(t) for t in texts]
