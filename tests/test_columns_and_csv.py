@@ -197,3 +197,21 @@ def test_parse_percent_matches_decimal_arithmetic(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r.y for r in df.select(C.parse_percent("x").alias("y")).collect()]
     assert got == [want(t) for t in texts]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.sampled_from(list(NA_TOKENS) + [" NA", "NA ", "na"]), field_text),
+                         min_size=1, max_size=6), min_size=1, max_size=30))
+def test_split_with_tokens_matches_csv_module(spark, records):
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(rec)
+        if buf.getvalue():
+            lines.append(buf.getvalue())
+    if not lines:
+        return
+    df = spark.createDataFrame([(ln,) for ln in lines], "line string")
+    got = [list(r.f) for r in df.select(split_fields("line", NA_TOKENS).alias("f")).collect()]
+    want = [[None if x in NA_TOKENS else x for x in next(csv.reader([ln], skipinitialspace=True))] for ln in lines]
+    assert got == want
