@@ -433,6 +433,8 @@ def run_uploads(spark: SparkSession, tables_dir: str, out_dir: str, user_id: int
 
     Returns the per-file outcomes.
     """
+    if out_dir.rstrip("/") == tables_dir.rstrip("/"):
+        raise ValueError("write the new snapshots to a folder other than the one the tables are read from")
     t = Tables(spark, tables_dir)
     items, customers = t.item_master, t.cust_accounts
 
