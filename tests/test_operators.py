@@ -180,3 +180,17 @@ def test_apply_policy_matches_simulation(spark, data):
     want = {i: ("rejected" if reason(v) else ("aborted" if f in aborted else "accepted"), reason(v))
             for f, i, v in rows}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(existing=st.lists(st.integers(1, 500), max_size=10),
+       names=st.lists(st.sampled_from(["a", "b", "c", "d", None]), min_size=1, max_size=60),
+       parts=st.integers(1, 6))
+def test_number_after_max_is_contiguous_and_ordered(spark, existing, names, parts):
+    table = spark.createDataFrame([(i,) for i in existing], "id long")
+    new = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, pos long").repartition(parts)
+    got = sorted((r.id, r.name is None, r.name or "") for r in number_after_max(new, table, "id", ["name"]).collect())
+    top = max(existing, default=0)
+    assert [g[0] for g in got] == list(range(top + 1, top + 1 + len(names)))
+    order = [(g[1], g[2]) for g in got]
+    assert order == sorted(order, key=lambda x: (not x[0], x[1]))  # NULL names sort first
