@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lumenline.llm.placing import looked_up
 from lumenline.session import checkpoint_dir
 
-_SPACES = r"[\x20\x09-\x0D]+"
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\u00a1\u00ab\u00b7\u00bb\u00bf\u2013\u2014\u2018\u2019\u201c\u201d\u2026"
 # Carried in front of words that look like names.
 _MARK = "\x01"
@@ -31,15 +30,29 @@ def _once(value: Column, of) -> Column:
     return F.element_at(F.transform(F.array(value), of), 1)
 
 
+def _split(text: Column) -> Column:
+    """Words between spaces and the control characters 9 to 13. Splitting at one plain character spares a regular expression."""
+    for other in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.split(text, " ")
+
+
+def _bare(word: Column) -> Column:
+    """A word in lower case without punctuation around it; most words are that already, which their ends tell."""
+    last = F.substring(word, -1, 1)
+    bare = F.when((last < "a") | (last > "z") | (word < "0"), F.btrim(word, F.lit(_PUNCTUATION))).otherwise(word)
+    return F.when((word < "a") | (word > "{"), F.lower(bare)).otherwise(bare)
+
+
 def _words(text: Column) -> Column:
-    """The text's words in lower case without punctuation around them; those that look like names carry a mark."""
+    """The text's words, bare; those that look like names carry a mark."""
     def marked(parts: Column) -> Column:
         # A capital letter at the beginning of a sentence is no name.
         return F.transform(parts, lambda w, i: F.when(
-            (w >= "A") & (w < "[") & (i > 0) & ~F.right(F.get(parts, i - 1), F.lit(1)).isin(".", "!", "?", ""),
-            F.concat(F.lit(_MARK), F.lower(F.btrim(w, F.lit(_PUNCTUATION))))).otherwise(F.lower(F.btrim(w, F.lit(_PUNCTUATION)))))
+            (w >= "A") & (w < "[") & (i > 0) & ~F.substring(F.get(parts, i - 1), -1, 1).isin(".", "!", "?", ""),
+            F.concat(F.lit(_MARK), _bare(w))).otherwise(_bare(w)))
 
-    return F.filter(_once(F.split(text, _SPACES), marked), lambda w: (w != "") & (w != _MARK))
+    return F.filter(_once(_split(text), marked), lambda w: (w != "") & (w != _MARK))
 
 
 def _is_number(word: Column) -> Column:

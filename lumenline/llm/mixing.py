@@ -57,7 +57,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sums = sized.groupBy("_source").agg(F.sum("_size").alias("source_size"), F.count("*").alias("rows")).checkpoint()
     rows = sums.agg(F.sum("rows")).first()[0] or 0
     targets = source_targets(sums.select(F.col("_source").alias("source"), "source_size"), weights, share, most)
-    lines = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)).checkpoint()
+    lines = targets.select("_s", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.when(
+        F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("_rate")).checkpoint()
 
     size_class = F.floor(F.log2(F.col("_size") + 1.0) * 2)
     placed = running_totals(sized, ["_source"], F.lit(1).cast("long"), F.col(id_col),
@@ -65,20 +66,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     placed = placed.join(looked_up(lines), F.col("_source").eqNullSafe(F.col("_s"))).drop("_s")
 
     def copies(offset: Column) -> Column:
-        start = F.col("before") * F.col("rate") + offset
-        return F.least(F.floor((F.col("before") + 1) * F.col("rate") + offset) - F.floor(start), F.ceil("rate"))
+        start = F.col("_before") * F.col("_rate") + offset
+        return F.least(F.floor((F.col("_before") + 1) * F.col("_rate") + offset) - F.floor(start), F.ceil("_rate"))
 
     def drawn(k) -> Column:
         return F.pmod(F.xxhash64(F.coalesce("_source", F.lit("")), F.lit(seed), F.lit(k)), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
     tried = placed.groupBy("_source").agg(
-        F.first("target").alias("goal"), *(F.sum(F.col("_size") * copies(drawn(k))).alias(f"t{k}") for k in range(DRAWS)))
+        F.first("_target").alias("goal"), *(F.sum(F.col("_size") * copies(drawn(k))).alias(f"t{k}") for k in range(DRAWS)))
     nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"t{k}") - F.col("goal")).alias("miss"), drawn(k).alias("offset"))
                                     for k in range(DRAWS))))["offset"]
     offsets = tried.select(F.col("_source").alias("_s"), nearest.alias("_offset")).checkpoint()
     return placed.join(looked_up(offsets), F.col("_source").eqNullSafe(F.col("_s"))).withColumn(
-        "_copies", copies(F.col("_offset")).cast("long")).withColumnsRenamed(
-        {"source_size": "_source_size", "target": "_target"}).drop("_source", "_s", "_offset", "rate", "before")
+        "_copies", copies(F.col("_offset")).cast("long")).drop("_source", "_s", "_offset", "_rate", "_before")
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -164,9 +164,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     labels = component_labels(links.union(more))
 
     found = member.join(labels, member.first_id == labels.node, "left")
-    component = F.coalesce("component", "first_id", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id"))
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                        F.expr("id <=> coalesce(component, first_id, id)").alias("kept"))
+                        F.col("id").eqNullSafe(component).alias("kept"))
 
 
 def _alike(some: DataFrame, rows: DataFrame, condition, similarity: float) -> DataFrame:

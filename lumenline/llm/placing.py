@@ -18,7 +18,7 @@ def looked_up(small: DataFrame) -> DataFrame:
 
 def running_totals(rows: DataFrame, group: list[str], weight: Column, key: Column, order: list[Column],
                    total_rows: int, classes: Column | None = None) -> DataFrame:
-    """Add ``before``: the weights of the rows that come earlier in the same group.
+    """Add ``_before``: the weights of the rows that come earlier in the same group.
 
     Each group is cut into bins: by ``classes`` (an int that orders the rows coarsely), then by the hash
     of ``key``. Bins are summed first and the sums accumulated; then each bin is accumulated by itself.
@@ -37,5 +37,5 @@ def running_totals(rows: DataFrame, group: list[str], weight: Column, key: Colum
     matched = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     joined = rows.join(sums, matched).drop(*(f"_k{i}" for i in range(len(keys))))
     inside = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn("before", F.col("_offset") + F.coalesce(F.sum("_weight").over(inside), F.lit(0))).drop(
+    return joined.withColumn("_before", F.col("_offset") + F.coalesce(F.sum("_weight").over(inside), F.lit(0))).drop(
         "_class", "_bin", "_weight", "_offset")

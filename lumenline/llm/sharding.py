@@ -47,7 +47,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     found = rows.join(placed.select(F.col("_g").alias("_h"), F.col("_from").alias("_f"), F.col("shard").alias("_shard")),
                       (F.col("_g") == F.col("_h")) & (F.col("_from") == F.col("_f"))).drop("_h", "_f", "_from")
     return running_totals(found, ["_shard"], F.lit(1).cast("long"), F.struct(F.col(id_col), F.col("_g")),
-                          [F.col(id_col), F.col("_g")], count).withColumnRenamed("before", "_slot").drop("_g")
+                          [F.col(id_col), F.col("_g")], count).withColumnRenamed("_before", "_slot").drop("_g")
 
 
 def _moved(linked: DataFrame, room: float, turn: int) -> DataFrame:
@@ -103,7 +103,7 @@ def _evened(cells: DataFrame, shards: int, room: float, n_cells: int) -> DataFra
         at += gap
         edges.append(at)
     lined = running_totals(left, [], F.col("bytes"), F.col("_g"), [F.col("_g"), F.col("_from")], n_cells)
-    middle = F.col("before") + F.col("bytes") / 2
+    middle = F.col("_before") + F.col("bytes") / 2
     last = max((s for s in range(shards) if gaps[s] > 0), default=0)
     shard = F.least(F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= middle)), F.lit(last))
     spark = cells.sparkSession
