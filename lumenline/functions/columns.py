@@ -65,7 +65,7 @@ def parse_percent(c, dtype: DecimalType = DecimalType(18, 6)) -> Column:
     """A rate written as a fraction (``0.035``) or a percentage (``4.75%``) as a number.
 
     With a ``%`` the rest, trimmed, is divided by 100; otherwise the trimmed text is
-    read as is. Text that is not a plain decimal number gives NULL.
+    read as is. Text that is not a plain decimal number, or is too large, gives NULL.
     """
     c = _col(c)
     pct = F.trim(F.regexp_replace(c, "%", ""))
@@ -73,7 +73,7 @@ def parse_percent(c, dtype: DecimalType = DecimalType(18, 6)) -> Column:
     wide = DecimalType(38, 12)
     return (F.when(c.contains("%"), F.when(pct.rlike(PLAIN_NUMBER), pct.try_cast(wide) / F.lit(100)))
             .otherwise(F.when(plain.rlike(PLAIN_NUMBER), plain.try_cast(wide)))
-            .cast(dtype))
+            .try_cast(dtype))
 
 
 def fraction_to_percent(c, dtype: DecimalType = DecimalType(12, 4)) -> Column:

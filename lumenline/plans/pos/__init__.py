@@ -182,27 +182,29 @@ def weekly_load_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, c
     return out.select(*FACT_COLUMNS, *(["feed"] if with_feed else []))
 
 
-def load_outcomes(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per feed: last-week rows, distinct periods, rows appended and the outcome word.
+def load_outcomes(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
+                  feed: str | None = None) -> DataFrame:
+    """Per feed (or for ``feed`` only, reading no other): last-week rows, distinct periods, rows appended and the outcome word.
 
     Outcomes: ``empty`` (no last-week rows), ``loaded`` (rows appended),
     ``exists`` (every pair already loaded) or ``unknown_period``.
     """
     spark = feed_ca.sparkSession
-    last = tagged_feeds(feed_ca, feed_us).where(F.col("time_tag") == LAST_WEEK_TAG).select("feed", *KEY)
-    held = held_keys(facts, last).withColumn("_held", F.lit(True))
+    rows = tagged_feeds(feed_ca, feed_us) if feed is None else feed_rows(feed_ca, feed_us, feed).withColumn("feed", F.lit(feed))
+    # Rows are counted per pair before anything is joined, so the joins see one row per pair.
+    counted = rows.where(F.col("time_tag") == LAST_WEEK_TAG).groupBy("feed", *KEY).agg(F.count(F.lit(1)).alias("_n"))
+    held = held_keys(facts, counted).withColumn("_held", F.lit(True))
     known = calendar.select("forecastperiod").distinct().withColumn("_known", F.lit(True))
-    flagged = (last.join(held, KEY, "left").join(known, "forecastperiod", "left")
-               .withColumn("_held", F.coalesce("_held", F.lit(False)))
-               .withColumn("_known", F.coalesce("_known", F.lit(False))))
-    # Rows are first counted per pair (map-side), so the per-feed step sees one row per pair.
-    per_pair = flagged.groupBy("feed", *KEY, "_held", "_known").agg(F.count(F.lit(1)).alias("_n"))
+    per_pair = (counted.join(held, KEY, "left").join(known, "forecastperiod", "left")
+                .withColumn("_held", F.coalesce("_held", F.lit(False)))
+                .withColumn("_known", F.coalesce("_known", F.lit(False))))
     per_feed = per_pair.groupBy("feed").agg(
         F.sum("_n").alias("last_week_rows"),
         F.size(F.collect_set("forecastperiod")).alias("periods"),
         F.sum(F.when(~F.col("_held") & F.col("_known"), F.col("_n")).otherwise(0)).alias("appended_rows"),
         F.bool_and("_held").alias("_all_held"))
-    feeds = spark.createDataFrame([(f, i) for i, f in enumerate(FEEDS)], "feed string, _order int")
+    feeds = spark.createDataFrame([(f, i) for i, f in enumerate(FEEDS) if feed in (None, f)],
+                                  "feed string, _order int")
     return (feeds.join(per_feed, "feed", "left")
             .select("feed",
                     F.coalesce("last_week_rows", F.lit(0)).cast("long").alias("last_week_rows"),
@@ -419,24 +421,23 @@ def run_weekly_load(spark: SparkSession, tables_dir: str, facts_path: str) -> li
     """Append this week's rows of each feed to the fact folder, one write per feed.
 
     Feeds are read from ``tables_dir`` with declared schemas; the loaded pairs
-    and the target are both ``facts_path``. A feed whose write fails is
+    and the target are both ``facts_path``. A feed that cannot be read or written is
     reported as ``failed`` and does not stop the others. Running the job again
     appends nothing, because every appended pair is then loaded.
     """
     t = Tables(spark, tables_dir)
     facts = read_facts(spark, facts_path)
-    outcomes = {r["feed"]: r.asDict() for r in load_outcomes(t.pos_feed_ca, t.pos_feed_us, facts,
-                                                            t.fiscal_weeks).collect()}
     report = []
     for feed in FEEDS:
-        outcome = dict(outcomes[feed])
-        if outcome["appended_rows"] > 0:
-            try:
+        outcome = {"feed": feed, "last_week_rows": 0, "periods": 0, "appended_rows": 0, "outcome": "failed"}
+        try:
+            outcome = load_outcomes(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, feed=feed).first().asDict()
+            if outcome["appended_rows"] > 0:
                 rows = weekly_load_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, feed=feed)
                 written = append(rows, facts_path, partition_by=PARTITION_COLUMNS)
                 outcome["appended_rows"] = written.rows
-            except Exception as err:
-                outcome.update(outcome="failed", appended_rows=0, message=str(err)[:500])
+        except Exception as err:
+            outcome.update(outcome="failed", appended_rows=0, message=str(err)[:500])
         report.append(outcome)
     return report
 

@@ -40,9 +40,11 @@ ADMITTED_EXTENSION = "csv"
 # (with any text after the closing quote), a quoted field left open to the end of
 # the line, or plain text up to the next comma. A comma is put in front of every
 # line so that each match consumes at least one character.
-_FIELD = r', *("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)'
-_QUOTED_BODY = r'^"((?:[^"]|"")*)'
-_AFTER_QUOTE = r'^"(?:[^"]|"")*"(.*)$'
+# The inside of a quoted field. Possessive, so that a long field costs no recursion and an open quote no retries.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = f', *({_QUOTED}"[^,]*|{_QUOTED}$|[^,]*)'
+_QUOTED_BODY = r'^"([^"]*+(?:""[^"]*+)*+)'
+_AFTER_QUOTE = f'^{_QUOTED}"(.*)$'
 
 
 def is_admitted(file_name) -> Column:

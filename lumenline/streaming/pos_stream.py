@@ -7,9 +7,10 @@ itself is the only state: no watermark applies, because a backfilled week can
 be of any age. Rows of a pair that is already loaded - including one loaded by
 an earlier micro-batch - are refused and written to a refused-rows folder.
 
-Replaying a micro-batch after a failure appends nothing twice: the pairs it
-already wrote are loaded by then, so their rows are refused instead; refused
-rows are written per batch id with overwrite, so a replay replaces them.
+Replaying a micro-batch after a failure appends nothing twice. The pairs that were
+loaded before a batch are kept under its id, so a replay refuses the same rows as
+the first try. A trigger takes all files that have landed: a pair is never split
+over two batches by a limit on their number.
 """
 
 from __future__ import annotations
@@ -28,9 +29,8 @@ from lumenline.sources.tables import read_if_present
 
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 1000)
-            .parquet(folder))
+            # Matches landed files and whole table folders alike.
+            .parquet(os.path.join(folder, f"{name}*.parquet")))
 
 
 def _facts_now(spark: SparkSession, base_facts: str, target: str) -> DataFrame:
@@ -48,7 +48,8 @@ def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_fac
 
     The loaded pairs are read once, before any write of the batch, so rows of a
     pair loaded by an earlier batch are refused while all rows of a new pair in
-    this batch are appended together.
+    this batch are appended together. Refused rows carry their reason: the pair is
+    ``loaded`` already, or its period is an ``unknown_period`` to the calendar.
     """
     batch = batch.persist()
     try:
@@ -56,14 +57,21 @@ def process_batch(batch: DataFrame, batch_id: int, spark: SparkSession, base_fac
         # Only the pairs this batch touches are looked up, so partitioned facts are pruned. The
         # result is checkpointed to the shared folder: if an executor is lost later in the batch,
         # it is read back as it was before this batch's appends, never recomputed after them.
-        before = pos.held_keys(_facts_now(spark, base_facts, target), batch).checkpoint()
+        now = pos.held_keys(_facts_now(spark, base_facts, target), batch).checkpoint()
+        kept = f"{refused.rstrip('/')}-held/batch_id={batch_id}"
+        first_try = read_if_present(spark, f"{kept}/_SUCCESS", now.schema) is None
+        if first_try:
+            now.write.mode("overwrite").parquet(kept)
+        before = spark.read.schema(now.schema).parquet(kept)
         for feed in pos.FEEDS:
             rows = batch.where(F.col("feed") == feed)
             accepted = (rows.join(pos.process_dates(calendar), "forecastperiod")
-                        .join(before, pos.KEY, "left_anti").select(*pos.FACT_COLUMNS))
+                        .join(now, pos.KEY, "left_anti").select(*pos.FACT_COLUMNS))
             append(accepted, target, partition_by=pos.PARTITION_COLUMNS, allow_empty=True)
-        late = batch.join(before, pos.KEY, "left_semi")
-        (late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        late = batch.join(before, pos.KEY, "left_semi").withColumn("reason", F.lit("loaded"))
+        unknown = (batch.join(before, pos.KEY, "left_anti").join(calendar, "forecastperiod", "left_anti")
+                   .withColumn("reason", F.lit("unknown_period")))
+        (late.unionByName(unknown).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(os.path.join(refused, f"batch_id={batch_id}")))
     finally:
         batch.unpersist()

@@ -124,3 +124,32 @@ def test_command_line_backfill_and_uploads(spark, tiny, scratch, capsys):
     outcomes = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert {r["outcome"] for r in outcomes} <= {"not_admitted", "empty", "aborted", "loaded"}
     assert os.path.exists(os.path.join(out, "weekly_ad.parquet"))
+
+
+def test_stream_reads_table_folders_and_stays_true_on_replay(spark, tiny, scratch):
+    """Tables cut into many files load whole; a batch run again refuses what it refused before."""
+    feeds = os.path.join(scratch, "landing")
+    for name in ("pos_feed_ca", "pos_feed_us"):
+        spark.read.parquet(os.path.join(tiny, f"{name}.parquet")).repartition(40).write.parquet(os.path.join(feeds, f"{name}.parquet"))
+    base_facts, calendar = (os.path.join(tiny, f"{n}.parquet") for n in ("pos_facts", "fiscal_weeks"))
+    target, refused, ckpt = (os.path.join(scratch, n) for n in ("facts", "refused", "ckpt"))
+    pos_stream.run_pos_stream(spark, feeds, base_facts, calendar, target, refused, ckpt).awaitTermination()
+    loaded, late = pos.read_facts(spark, target).count(), spark.read.parquet(refused).count()
+    assert loaded == pos_stream.pos_incremental_stream(spark, tiny).count() > 0
+    tagged = pos.tagged_feeds(*(spark.read.parquet(os.path.join(feeds, f"{n}.parquet")) for n in ("pos_feed_ca", "pos_feed_us")))
+    assert loaded + late == tagged.count()
+    pos_stream.process_batch(tagged, 0, spark, base_facts, calendar, target, refused)
+    assert (pos.read_facts(spark, target).count(), spark.read.parquet(refused).count()) == (loaded, late)
+
+
+def test_unreadable_us_feed_leaves_canada(spark, tiny, scratch):
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in ("pos_feed_ca", "fiscal_weeks"):
+        shutil.copy(os.path.join(tiny, f"{name}.parquet"), tables)
+    # Deliberately corrupted: no Parquet file.
+    with open(os.path.join(tables, "pos_feed_us.parquet"), "w") as f:
+        f.write("not a table")
+    report = {r["feed"]: r for r in pos.run_weekly_load(spark, tables, os.path.join(scratch, "facts"))}
+    assert report["us_di"]["outcome"] == report["us_dom"]["outcome"] == "failed"
+    assert report["ca"]["outcome"] == "loaded" and report["ca"]["appended_rows"] > 0
