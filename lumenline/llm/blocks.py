@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes of a block. A task holds one block at a time, with arrays of about ten times this size.
-BLOCK_TEXT = 12 << 20
+BLOCK_TEXT = 5 << 20
 
 SENT = "bucket int, kind int, block int, keys binary, counts binary"
 
