@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from lumenline.llm.blocks import SENT, SENT_SCHEMA, answers_of, send_keys, text_blocks, to_table, totals
 from lumenline.llm.words import mix, word_blocks
-from lumenline.session import checkpoint_dir
 
 _END = np.uint64(0xD1B54A32D192ED03)
 WORDS, PAIRS = 1, 2
 # How many observations of a state weigh as much as the words' own probabilities.
 BACKOFF = 200.0
 
-_SCORED = pa.schema([("id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+_SCORED = pa.schema([("id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
 
 
@@ -59,9 +58,10 @@ def _send(table: pa.Table, buckets: int) -> pa.Table:
     return to_table(rows, SENT_SCHEMA)
 
 
-def _score(texts: pa.Table, answers: pa.Table, n: int, different: int) -> pa.Table:
+def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
     if not len(texts):
         return _SCORED.empty_table()
+    n, different = answers["n"][0].as_py(), answers["v"][0].as_py()
     tokens, first = _tokens(texts)
     _, places = np.unique(tokens, return_inverse=True)
     seen = answers_of(answers, WORDS)[places]
@@ -75,7 +75,7 @@ def _score(texts: pa.Table, answers: pa.Table, n: int, different: int) -> pa.Tab
     weights = np.where(arcs > 0, np.log10((arcs + BACKOFF * own) / (state + BACKOFF)), failure)
     return pa.Table.from_arrays([
         texts["id"], texts["held_out"], pa.array(np.diff(np.append(first, len(tokens)))),
-        pa.array(np.add.reduceat((seen > 0).astype(np.int64), first)), pa.array(np.add.reduceat(log_own, first)),
+        pa.array(np.add.reduceat((seen > 0).astype(np.int64), first)), pa.array(np.full(len(first), n, dtype=np.int64)), pa.array(np.add.reduceat(log_own, first)),
         pa.array(np.add.reduceat(weights, first))], schema=_SCORED)
 
 
@@ -86,14 +86,11 @@ def backoff_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", te
     count as lower case; a null text is an empty one, which still has its end as a token. base_score is the
     log-probability by the words' own counts; score is the automaton's.
     """
-    checkpoint_dir(docs.sparkSession)
     texts, blocks = text_blocks(docs, id_col, text_col)
     texts = texts.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    answers = totals(texts.groupBy("block").applyInArrow(lambda t: _send(t, blocks), SENT)).checkpoint()
-    n, different = answers.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("different")).first()
-    n, different = n or 0, different or 0
-    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda t, a: _score(t, a, n, different),
-        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
-                         F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
+    # One plan, so that Spark shuffles the texts and the keys once and uses both again.
+    answers = totals(texts.groupBy("block").applyInArrow(lambda t: _send(t, blocks), SENT))
+    corpus = answers.where(F.col("kind") == WORDS).agg(F.sum("total").alias("n"), F.sum("different").alias("v"))
+    scored = texts.groupBy("block").cogroup(answers.join(F.broadcast(corpus)).groupBy("block")).applyInArrow(
+        _score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_col)
