@@ -1,4 +1,4 @@
-"""The library stands alone: it imports nothing from outside its own package and pyspark."""
+"""The library stands alone: it imports only itself and pyspark; corpus preparation also uses numpy and Arrow."""
 
 import ast
 import pathlib
@@ -7,6 +7,8 @@ ROOT = pathlib.Path(__file__).resolve().parent.parent
 ALLOWED = {"lumenline", "pyspark", "__future__", "argparse", "dataclasses", "datetime", "json", "os", "sys",
            "tempfile", "uuid", "collections", "typing"}
 
+CORPUS = {"numpy", "pyarrow", "functools", "hashlib", "heapq", "html", "math", "re", "zlib"}
+
 
 def test_library_imports_only_itself_and_spark():
     for path in (ROOT / "lumenline").rglob("*.py"):
@@ -19,7 +21,9 @@ def test_library_imports_only_itself_and_spark():
             else:
                 continue
             for name in names:
-                assert name.split(".")[0] in ALLOWED, (path, name)
+                corpus = path.parent.name == "llm"
+                assert name.split(".")[0] in (ALLOWED | CORPUS if corpus else ALLOWED), (path, name)
+                assert corpus or not name.startswith("lumenline.llm"), (path, name)
 
 
 def test_sql_files_sit_beside_plan_modules():
