@@ -4,11 +4,12 @@ A text is the set of its distinct word shingles. Each set gets ``SAMPLES`` MinHa
 twice: in bands, whose equal values bring candidates together, and folded into an odd sketch, a
 bitmap in which each sample flips one bit. The bits in which two sketches differ estimate, with most
 precision at high similarity, how many samples differ, so that few pairs need their whole texts read.
+A second bitmap, in which every shingle flips a bit, tells short texts apart that differ by a few words.
 Every reported link was confirmed on the full shingle sets.
 
 Work follows the number of different sets: equal sets are one class from the start. In a band's
-bucket, members first meet the bucket's first member only; members that are still in different
-components then meet each other, so a large group of near copies never makes all its pairs.
+bucket, members meet one of them at a time; only the few that are still in different components after
+that meet all others, so a large group of near copies never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BANDS, ROWS = 25, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 _LANES = SKETCH_BITS // 64
+_SKETCHES = [f"{sketch}{k}" for sketch in "sw" for k in range(_LANES)]
 # Standard deviations of the similarity estimate that a pair may fall short by and still be confirmed.
 _MARGIN = 4.0
 
@@ -73,6 +75,24 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8).reshape(n, SKETCH_BITS), axis=1).view(np.int64)
 
 
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The bitmap in which every shingle of a set flips one bit. Two sets' bitmaps differ in at most as many bits as the sets in shingles."""
+    flips = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
+def set_condition(similarity: float) -> str:
+    """SQL that holds unless the whole sets' bitmaps show that the sets l and r differ in too many shingles."""
+    most = f"((l.n + r.n) * {(1 - similarity) / (1 + similarity)!r}D)"
+    odd = f"((1 - exp(-{most} / {SKETCH_BITS / 2})) / 2)"
+    return (f"{_flips('w')} <= {most} + 0.000001D AND "
+            f"{_flips('w')} <= {SKETCH_BITS} * {odd} + {_MARGIN} * sqrt({SKETCH_BITS} * {odd} * (1 - {odd})) + 1")
+
+
+def _flips(sketch: str) -> str:
+    return "(" + " + ".join(f"bit_count(l.{sketch}{k} ^ r.{sketch}{k})" for k in range(_LANES)) + ")"
+
+
 def most_flips(similarity: float) -> int:
     """Differing sketch bits up to which a pair may still have the similarity."""
     low = similarity - _MARGIN * math.sqrt(similarity * (1 - similarity) / SAMPLES + 0.0002)
@@ -92,13 +112,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], words_per_shingle: int) -> It
                 if len(s):
                     samples[i] = min_hashes(s)
             bands = window_hashes_of_bands(samples)
-            lanes = odd_sketches(samples)
+            lanes = np.concatenate([odd_sketches(samples), np.stack([set_sketch(s) for s in sets])], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(block.rows[0], n), pa.array(sizes), pa.array(sums.view(np.int64)),
                  pa.array(more.view(np.int64)),
                  pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), pa.array(bands.ravel())),
-                 *(pa.array(np.ascontiguousarray(lanes[:, k])) for k in range(_LANES))],
-                names=["id", "n", "sum_a", "sum_b", "bands", *(f"s{k}" for k in range(_LANES))])
+                 *(pa.array(np.ascontiguousarray(lanes[:, k])) for k in range(2 * _LANES))],
+                names=["id", "n", "sum_a", "sum_b", "bands", *_SKETCHES])
 
 
 def window_hashes_of_bands(samples: np.ndarray) -> np.ndarray:
@@ -132,10 +152,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    lanes = [f"s{k}" for k in range(_LANES)]
     signed = texts.mapInArrow(
         lambda batches: _signatures(batches, words_per_shingle),
-        "id long, n long, sum_a long, sum_b long, bands array<long>, " + ", ".join(f"{s} long" for s in lanes)).checkpoint()
+        "id long, n long, sum_a long, sum_b long, bands array<long>, " + ", ".join(f"{s} long" for s in _SKETCHES)).checkpoint()
 
     same_set = ["n", "sum_a", "sum_b"]
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy(same_set).agg(F.min("id").alias("first_id"))
@@ -144,24 +163,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     heads = signed.join(classes, same_set).where("id = first_id").dropDuplicates(["id", *same_set])
 
     spread = heads.select("id", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("head")).where("size > 1")
-    met = spread.join(shared, "band").select("band", "id", "head").checkpoint()
-    involved = met.select("id").distinct()
-    rows = met.join(heads.select("id", "n", *lanes), "id").checkpoint()
-    sets = texts.join(involved, "id", "left_semi").mapInArrow(
+    shared = spread.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    met = spread.join(shared, "band").select("band", "id").checkpoint()
+    rows = met.join(heads.select("id", "n", *_SKETCHES), "id").checkpoint()
+    sets = texts.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(
         lambda batches: _sets(batches, words_per_shingle), "id long, shingles array<long>").checkpoint()
-
-    links = _confirmed(_alike(rows.where("id = head"), rows, F.lit(True), similarity), sets, similarity).checkpoint()
-    labels = component_labels(links)
-    grouped = rows.join(labels, rows.id == labels.node, "left").drop("node").withColumn(
-        "component", F.coalesce("component", "id"))
-    largest = grouped.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = grouped.join(largest, "band").checkpoint()
-    across = _alike(mixed.where("component <> main"), mixed, F.expr("l.component <> r.component"), similarity)
-    tried = links.select("a", "b")
-    more = _confirmed(across.join(tried, ["a", "b"], "left_anti"), sets, similarity)
-    labels = component_labels(links.union(more))
+    labels = component_labels(_links(rows, sets, similarity))
 
     found = member.join(labels, member.first_id == labels.node, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id"))
@@ -169,13 +176,45 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def _alike(some: DataFrame, rows: DataFrame, condition, similarity: float) -> DataFrame:
-    """Pairs (a < b) of one band whose set sizes and sketches allow the similarity."""
-    differing = " + ".join(f"bit_count(l.s{k} ^ r.s{k})" for k in range(_LANES))
+def _links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Confirmed links enough to connect all sets that are linked and share a band's bucket.
+
+    In every turn a bucket's members meet one of them, the pivot, and each confirms its most similar pivot only.
+    What is in one component then needs no further pairs. Turns go on until few members are outside the main component of
+    their bucket, or a turn hardly helps; these last members meet all others, so that no link is missed.
+    """
+    links = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    mixed = rows.withColumns({"component": F.col("id"), "outside": F.lit(True)})
+    few, before, turn = rows.count(), math.inf, 0
+    while True:
+        pivots = mixed.groupBy("band").agg(F.min_by("id", F.struct("outside", F.xxhash64("id", "band", F.lit(turn)))).alias("pivot"))
+        chosen = mixed.join(pivots, "band").where("id = pivot").drop("pivot")
+        nearest = _alike(chosen, mixed, similarity).groupBy(F.col("r").alias("b")).agg(
+            F.min_by("l", F.struct("differing", "l")).alias("a"))
+        links = links.union(_confirmed(nearest.select("a", "b"), sets, similarity)).checkpoint()
+
+        named = mixed.drop("component", "outside").join(component_labels(links), F.col("id") == F.col("node"), "left").drop(
+            "node").withColumn("component", F.coalesce("component", "id"))
+        mains = named.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band").agg(
+            F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("members"),
+            F.count("*").alias("parts")).where("parts > 1").drop("parts")
+        found = named.join(mains, "band").withColumn("outside", F.expr("component <> main")).checkpoint()
+        left = found.where("outside").agg(F.sum("members")).first()[0] or 0
+        mixed = found.drop("main", "members")
+        if left <= few or left > 0.5 * before:
+            break
+        before, turn = left, turn + 1
+    rest = _alike(mixed.where("outside"), mixed, similarity).select(
+        F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b")).distinct()
+    return links.union(_confirmed(rest, sets, similarity))
+
+
+def _alike(some: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (l, r) of one band in different components whose set sizes and sketches allow the similarity."""
     return some.alias("l").join(rows.alias("r"), F.expr(
-        f"l.band = r.band AND l.id <> r.id AND least(l.n, r.n) >= {similarity!r} * greatest(l.n, r.n) - 0.000001 "
-        f"AND {differing} <= {most_flips(similarity)}") & condition).select(
-        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+        f"l.band = r.band AND l.component <> r.component AND least(l.n, r.n) >= {similarity!r} * greatest(l.n, r.n) - 0.000001 "
+        f"AND {_flips('s')} <= {most_flips(similarity)} AND {set_condition(similarity)}")).select(
+        F.col("l.id").alias("l"), F.col("r.id").alias("r"), F.expr(_flips("s")).alias("differing"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -61,6 +61,23 @@ def test_near_copies_match_all_pairs(rows, docs):
     assert all(r.kept and r.component_id is None for r in got if r.doc_id is None)
 
 
+def test_near_copies_of_one_large_group_match_all_pairs(spark):
+    """Texts that differ from one base in a growing number of words: some pairs are links, and most are just below."""
+    base = prose(9, 150).split()
+    texts = [" ".join(f"new{i}" if k % 150 in {(7 * i + 31 * j) % 150 for j in range(i % 7)} else w for k, w in enumerate(base))
+             for i in range(120)]
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    top = list(range(len(sets)))
+    for _ in range(10):
+        for a in range(len(sets)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    top[a] = top[b] = min(top[a], top[b])
+    assert 1 < len(set(top)) < len(top)
+    got = nearcopies.near_copies(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), words_per_shingle=3, similarity=0.85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(top))
+
+
 def test_passages_match_direct_count(rows, docs):
     texts = [re.findall(WORD, t or "") for _, t, *_ in rows]
     seen = Counter(tuple(w[k:k + 35]) for w in texts for k in range(len(w) - 34))
