@@ -302,12 +302,14 @@ def backfill_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, cale
     Any time tag qualifies; the process date comes from the missing week. The
     period is the conformed one; with ``fill_period`` a row whose short week is
     missing takes the matched week's period instead, so that writing it closes
-    the gap (the fact table never holds a NULL period).
+    the gap (the fact table never holds a NULL period), and a row whose short week
+    names another period is left out, as that period may be loaded already.
     """
     feeds, gaps = _fill_candidates(feed_ca, feed_us, facts, calendar, vendors)
     rows = feeds.join(gaps, ["feed_vendor", "feed_week"])
     if fill_period:
-        rows = rows.withColumn("forecastperiod", F.coalesce("forecastperiod", "_gap_period"))
+        rows = rows.withColumn("forecastperiod", F.coalesce("forecastperiod", "_gap_period")).where(
+            F.col("forecastperiod") == F.col("_gap_period"))
     return rows.select(*FACT_COLUMNS)
 
 
@@ -451,9 +453,8 @@ def run_backfill(spark: SparkSession, tables_dir: str, facts_path: str) -> dict:
     """
     t = Tables(spark, tables_dir)
     facts = read_facts(spark, facts_path)
-    plan = backfill_plan(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks)
-    filled = plan.where("fillable").count()
+    missing = missing_weeks(facts, t.fiscal_weeks).count()
     rows = backfill_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, fill_period=True)
     written = append(rows, facts_path, partition_by=PARTITION_COLUMNS, allow_empty=True)
     still = missing_weeks(read_facts(spark, facts_path), t.fiscal_weeks).count()
-    return {"weeks_filled": filled, "rows_appended": written.rows, "weeks_still_missing": still}
+    return {"weeks_filled": missing - still, "rows_appended": written.rows, "weeks_still_missing": still}

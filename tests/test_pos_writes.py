@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenline.plans import pos, sql_text
+from lumenline.sources.tables import Tables
 from lumenline.streaming import pos_stream
 from tests.helpers import assert_same
 
@@ -44,9 +45,20 @@ def test_backfill_closes_fillable_gaps(spark, scratch, request, which):
     target = _partitioned_copy(spark, base, scratch)
     plan = pos.pos_backfill_plan(spark, base)
     fillable = plan.where("fillable").count()
+    dates = dict(pos.process_dates(Tables(spark, base).fiscal_weeks).collect())
+
+    def loaded_counts():
+        return {(r[0], r[1]): r[2] for r in pos.read_facts(spark, target).groupBy(*pos.KEY).count().collect()}
+
+    before = loaded_counts()
+    # The process date is the matched week's; a row whose short week names another period is left out.
+    expected = sum(r.forecastperiod is None or dates.get(r.forecastperiod) == r.processtime
+                   for r in pos.pos_backfill(spark, base).collect())
     result = pos.run_backfill(spark, base, target)
+    after = loaded_counts()
+    assert all(after[k] == n for k, n in before.items())
     assert result["weeks_filled"] == fillable
-    assert result["rows_appended"] == pos.pos_backfill(spark, base).count()
+    assert result["rows_appended"] == expected
     assert result["weeks_still_missing"] == plan.count() - fillable
     assert pos.read_facts(spark, target).where("forecastperiod IS NULL").count() == 0
     again = pos.run_backfill(spark, base, target)
