@@ -2,7 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders. Windows of the resulting templates are joined by
 hash. Where an item's window appears in a document, the values that fill its placeholders must map
-one to one from the item to the document; windows at places where they do not are no evidence.
+one to one from the item to the document; windows that hold a value which does not are no evidence, and
+the others around it must make up a larger share of the item.
 All of it is Spark SQL.
 """
 
@@ -76,11 +77,13 @@ def _windows(template: Column, words: int) -> Column:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.5, id_col: str = "doc_id",
-                 text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", clashing_share: float = 2 / 3) -> DataFrame:
     """(doc id, item id, matched, windows, share) for every item of which a document holds at least ``share``.
 
-    The share is that of the item's different windows of ``words`` words found in the document, at places
-    where each value of the item's placeholders stands for one value only, and the other way round. Windows
+    The share is that of the item's different windows of ``words`` words found in the document. A value of
+    the item's placeholders must stand for one value only in an occurrence, and the other way round; windows
+    with a changed value that breaks this do not count. If the rest of such occurrences is needed to reach
+    ``share``, the document must hold at least ``clashing_share``. Windows
     with fewer than three plain words are not used; items without any window match nothing. Null texts and
     ids match nothing; rows that share an id count as one document.
     """
@@ -106,10 +109,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: f
         *occurrence, "theirs", (F.col("shift") + F.col("at") + F.col("k")).alias("place")).distinct().checkpoint()
     found = read.join(looked_up(wanted.select("doc").distinct()), "doc", "left_semi").select(
         "doc", F.posexplode(_words(F.col("text"))).alias("place", "ours"))
-    slots = wanted.join(found, ["doc", "place"]).select(*occurrence, "theirs", "ours").distinct()
-    clashing = slots.groupBy(*occurrence).agg(
-        F.count("*").alias("n"), F.countDistinct("theirs").alias("a"), F.countDistinct("ours").alias("b")).where("n > a OR n > b")
-    matched = met.select(*occurrence, "hash").distinct().join(clashing, occurrence, "left_anti").groupBy("doc", "item").agg(
-        F.countDistinct("hash").alias("matched"))
-    return matched.join(counts, "item").withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= share).select(
+    # An occurrence has no more slots than its item has words.
+    slots = wanted.join(found, ["doc", "place"]).groupBy(*occurrence).agg(F.collect_set(F.struct("place", "theirs", "ours")).alias("slots"))
+    pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["theirs"], s["ours"])))
+    one_to_one = (F.size(pairs) == F.size(F.array_distinct("slots.theirs"))) & (F.size(pairs) == F.size(F.array_distinct("slots.ours")))
+    clashing = slots.where(~one_to_one).select(*occurrence, F.transform(
+        F.filter("slots", lambda s: (s["theirs"] != s["ours"]) & F.exists(
+            "slots", lambda other: (other["theirs"] == s["theirs"]) != (other["ours"] == s["ours"]))), lambda s: s["place"]).alias("clashes"))
+    begin = F.col("shift") + F.col("at")
+    matched = met.join(clashing, occurrence, "left").where(
+        F.col("clashes").isNull() | ~F.exists("clashes", lambda place: place.between(begin, begin + words - 1))).groupBy("doc", "item", "hash").agg(
+        F.max(F.col("clashes").isNull().cast("int")).alias("whole")).groupBy("doc", "item").agg(
+        F.count("*").alias("matched"), F.sum("whole").alias("whole"))
+    enough = (F.col("whole") / F.col("windows") >= share) | (F.col("share") >= max(share, clashing_share))
+    return matched.join(counts, "item").withColumn("share", F.col("matched") / F.col("windows")).where(enough).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched", "windows", "share")

@@ -168,3 +168,16 @@ def test_leaks_with_other_numbers_are_found(spark):
     inconsistent = leaked.replace("for 3 long", "for 8 long")
     clash = decontamination.leaked_items(spark.createDataFrame([(1, inconsistent)], "doc_id long, text string"), items)
     assert clash.count() == 0
+
+
+def test_leaks_with_one_clashing_value_are_found_by_their_other_windows(spark):
+    story = prose(21, 30)
+    item = f"{story} it takes 2 hours and then {prose(22, 12)} they want 2 breaks before {prose(23, 30)}"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    table = spark.createDataFrame([
+        (1, item), (2, item.replace("2 hours", "3 hours").replace("2 breaks", "5 breaks")), (3, item.replace("2 breaks", "5 breaks")),
+        (4, item[len(story) + 1:].replace("2 hours", "3 hours").replace("2 breaks", "5 breaks"))], "doc_id long, text string")
+    got = {r.doc_id: r for r in decontamination.leaked_items(table, items).collect()}
+    assert set(got) == {1, 2, 3}
+    # An unchanged value is evidence; only the windows around changed ones are left out.
+    assert got[2].matched < got[3].matched < got[1].matched == got[1].windows
