@@ -199,7 +199,11 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def train_on(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
              label_col: str = "toxic") -> ToxicityModel:
-    """Train on labelled rows that ``learn_from`` admits: ``TOXIC_ROWS`` toxic and ``CLEAN_ROWS`` clean ones at most."""
+    """Train on labelled rows that ``learn_from`` admits: ``TOXIC_ROWS`` toxic and ``CLEAN_ROWS`` clean ones at most.
+
+    Where these bounds leave out more of one label than of the other, the document scores are set back to the ratio
+    of all admitted rows, so a score means the same chance for inputs of any size.
+    """
     admitted = labels.where(learn_from & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("y"))
     picked = None
     for label, most in ((1, TOXIC_ROWS), (0, CLEAN_ROWS)):
@@ -207,7 +211,12 @@ def train_on(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str
         picked = part if picked is None else picked.union(part)
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(picked), id_col).select(
         "text", "y").distinct().orderBy("y", F.xxhash64("text")).collect()
-    return train([r.text or "" for r in rows], np.array([r.y for r in rows], dtype=np.int64))
+    model = train([r.text or "" for r in rows], np.array([r.y for r in rows], dtype=np.int64))
+    held = dict(admitted.groupBy("y").count().collect())
+    toxic, clean = held.get(1, 0), held.get(0, 0)
+    # Rows that each sampled one stands for, toxic against clean.
+    model.document[0] += np.log(max(1.0, toxic / TOXIC_ROWS) / max(1.0, clean / CLEAN_ROWS))
+    return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """URL rules, page text, vector links and toxicity on small rows made up for these tests."""
 
+import itertools
 import math
 
 import numpy as np
@@ -70,7 +71,6 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_chain_marginals_match_enumeration():
-    import itertools
     rng = np.random.default_rng(1)
     odds, moves, start = rng.uniform(0.1, 9, 7), rng.uniform(0.2, 3, (2, 2)), np.array([1.0, 0.5])
     first = np.array([0, 4])
@@ -101,3 +101,15 @@ def test_toxic_spans_and_held_out_scores(spark):
     assert sum(held) / len(held) > 0.97 and got[900]._score < 0.5 and got[None]._score < 0.5
     spans = got[901]._spans
     assert spans and spans[0].start == 0 and spans[-1].end == len("Zorgulxx zorgulab é zorgulba.")
+
+
+def test_scores_keep_the_real_ratio_of_labels_in_a_bounded_sample(spark, monkeypatch):
+    """Texts that tell nothing about their label: the score is the share of toxic rows, however few are read."""
+    monkeypatch.setattr(toxicity, "TOXIC_ROWS", 30)
+    monkeypatch.setattr(toxicity, "CLEAN_ROWS", 60)
+    orders = itertools.permutations("one two three four five six seven".split())
+    docs = spark.createDataFrame([(i, " ".join(next(orders))) for i in range(1000)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic")
+    model = toxicity.train_on(docs, labels, labels.doc_id.isNotNull())
+    scores = [r._score for r in toxicity.score_toxicity(docs, model).collect()]
+    assert abs(np.mean(scores) - 0.1) < 0.02
