@@ -29,7 +29,9 @@ TRAINING_PAGES = 1200
 
 # Elements whose text is never shown as text.
 _SILENT = "script|style|noscript|template|svg|iframe|object|select|textarea|math"
-_DROPPED = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[a-z/!?][^<>]*\Z")
+# Of these, only svg and math can close themselves; in the others HTML ignores the slash.
+_CLOSED = r"""<(?:svg|math)(?=[\s/])(?:[^<>"']|"[^"]*"|'[^']*')*/>"""
+_DROPPED = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|{_CLOSED}|<({_SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[a-z/!?][^<>]*\Z")
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 # Elements within a line of text; all others begin and end a block.

@@ -45,6 +45,13 @@ def test_main_text(spark, labeller):
     assert got[1] == "A & B One bold word. Two Thé end." and got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("icon", ['<svg class="logo"/>', "<math />", '<SVG title="a > b" />', "<svg-icon name='x'></svg-icon>",
+                                  '<svg><path d="M0"/><text>no</text></svg>'])
+def test_icons_do_not_hide_what_follows(icon):
+    page = f"<body><header>{icon}</header><article><p>The story.</p></article><footer><svg><text>no</text></svg>End</footer></body>"
+    assert [b[0] for b in extraction.page_blocks(page)] == ["The story.", "End"]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(30, 8))
