@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenline.llm import decontamination, extraction, mixing, nearcopies, passages, scoring, sharding, toxicity, urlfilter, vectors
+from lumenline.llm import (decontamination, extraction, mixing, nearcopies, passages, scoring, search, sharding, tokencounts,
+                           toxicity, urlfilter, vectors, whitening)
 from lumenline.sources.tables import table_path
 
 
@@ -84,3 +87,25 @@ def extracted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.leaked_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def counted_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens every document has under the tokenizer byte_bpe_50k.json in the folder ``TOKENIZER_DIR`` names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = tokencounts.token_counts(_table(spark, base_dir, "documents"), tokenizer)
+    return counted.select("doc_id", F.col("_n_bytes").alias("n_bytes"), F.col("_n_tokens").alias("n_tokens"),
+                          (F.col("_n_tokens") > 1024).alias("over_limit"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding; a deviation beyond 64 bits is null."""
+    white = whitening.whiten(_table(spark, base_dir, "embeddings"), components=8)
+    return white.select("vec_id", F.col("_component").alias("component"), F.col("_n").alias("n"),
+                        F.expr("try_cast(_deviation AS long)").alias("deviation"), F.col("_whitened").alias("whitened"),
+                        F.col("_explained").alias("explained"), F.col("_identity_error").alias("identity_error"))
+
+
+def documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    found = search.ranked_search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=10)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
