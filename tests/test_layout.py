@@ -7,7 +7,7 @@ ROOT = pathlib.Path(__file__).resolve().parent.parent
 ALLOWED = {"lumenline", "pyspark", "__future__", "argparse", "dataclasses", "datetime", "json", "os", "sys",
            "tempfile", "uuid", "collections", "typing"}
 
-CORPUS = {"numpy", "pyarrow", "functools", "hashlib", "heapq", "html", "math", "re", "zlib"}
+CORPUS = {"numpy", "pyarrow", "regex", "tokenizers", "functools", "hashlib", "heapq", "html", "math", "re", "zlib"}
 
 
 def test_library_imports_only_itself_and_spark():
