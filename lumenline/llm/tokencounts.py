@@ -4,8 +4,8 @@ Such a tokenizer first splits a text into pre-tokens (a word with the space befo
 and then cuts every pre-token into pieces by itself. So the pieces of each different pre-token are counted once,
 joined to how often each document holds it, and added up.
 
-Documents travel in slices of some megabytes: a slice names its different pre-tokens once and keeps its
-documents' frequencies as packed numbers, so a common word is one row of a slice, however many documents hold it.
+Documents travel in slices of some megabytes. A slice sends each different pre-token once to the bucket that it
+hashes to, however many documents hold it, and keeps its documents' frequencies as packed numbers.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import json
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from lumenline.llm.storing import stored
 SLICE = 8 << 20
 # Longer texts are split in parts of about this many characters, so that few pre-tokens exist at a time.
 PART = 1 << 20
+# Text bytes whose different pre-tokens make up one bucket.
+BUCKET = 32 << 20
 
 # How byte-level BPE splits texts.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -73,19 +76,35 @@ class PreTokenizer:
         return found
 
 
-def _pack(places: list[int], counts: list[int]) -> tuple[int, bytes]:
-    """Two lists of numbers below 2**32, byte by byte of equal weight, compressed."""
-    planes = np.array([places, counts], dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(places), pa.compress(planes, codec="zstd", asbytes=True)
+def _pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of numbers below 2**32, byte by byte of equal weight, compressed."""
+    planes = np.array(columns, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _unpack(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), dtype=np.uint8) if n else np.zeros(0, np.uint8)
-    places, counts = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(2, n).astype(np.int64)
-    return places, counts
+def _unpack(packed: bytes, columns: int, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * columns * n, codec="zstd", asbytes=True), dtype=np.uint8) if n else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(columns, n).astype(np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], definition: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _send(words: list[str], buckets: int) -> tuple[list[dict], np.ndarray]:
+    """Different pre-tokens packed for each bucket that they hash to, and the place of each one in that order."""
+    bucket = np.fromiter((crc32(w.encode()) % buckets for w in words), dtype=np.int64, count=len(words))
+    order = np.argsort(bucket, kind="stable")
+    column = pa.array(words, pa.large_string()).take(pa.array(order))
+    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[:len(words) + 1]
+    used, first = np.unique(bucket[order], return_index=True)
+    sent = []
+    for b, s, e in zip(used.tolist(), first.tolist(), [*first[1:].tolist(), len(words)]):
+        letters = column.buffers()[2].slice(int(offsets[s]), int(offsets[e] - offsets[s]))
+        sent.append({"bucket": b, "words": e - s, "bytes": letters.size, "lengths": _pack(np.diff(offsets[s:e + 1])),
+                     "letters": pa.compress(letters, codec="zstd", asbytes=True)})
+    places = np.empty(len(words), dtype=np.int64)
+    places[order] = np.arange(len(words))
+    return sent, places
+
+
+def _slices(batches: Iterator[pa.RecordBatch], definition: str, buckets: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row per slice: its documents, its different pre-tokens, and packed (place of the pre-token, count) pairs."""
     splitter, partition, made = PreTokenizer(definition), TaskContext.get().partitionId(), 0
     for batch in batches:
@@ -95,47 +114,49 @@ def _slices(batches: Iterator[pa.RecordBatch], definition: str, schema: pa.Schem
             stop = max(row + 1, int(np.searchsorted(lengths, lengths[row] + SLICE, side="right")) - 1)
             words: defaultdict = defaultdict()
             words.default_factory = words.__len__
-            places, counts, held, sizes = [], [], [], []
+            first_met, counts, held, sizes = [], [], [], []
             for text in batch.column(1).slice(row, stop - row):
                 text = text.as_py()
                 found = splitter.frequencies(text)
-                places.extend(map(words.__getitem__, found))
+                first_met.extend(map(words.__getitem__, found))
                 counts.extend(found.values())
                 held.append(len(found))
                 sizes.append(len(text.encode()))
-            pairs, packed = _pack(places, counts)
+            sent, places = _send(list(words), buckets) if words else ([], np.zeros(0, dtype=np.int64))
             made += 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array([(partition << 32) + made]), pa.array([batch.column(0).slice(row, stop - row).to_pylist()], schema.field("ids").type),
-                pa.array([sizes], schema.field("sizes").type), pa.array([held], schema.field("held").type),
-                pa.array([list(words)], schema.field("words").type), pa.array([pairs]), pa.array([packed])], schema=schema)
+            values = [(partition << 32) + made, batch.column(0).slice(row, stop - row).to_pylist(), sizes, held, sent, len(counts),
+                      _pack(places[np.array(first_met, dtype=np.int64)], counts)]
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
             row = stop
 
 
-def _count_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+def _count_pieces(sent: pa.Table, definition: str) -> pa.Table:
+    """How many pieces each pre-token of a bucket has, packed for every slice that sent it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(definition)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            words = batch.column(0).slice(at, 2000)
-            pieces = [len(e) for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([words, pa.array(pieces, pa.int32())], names=["word", "pieces"])
+    sizes = sent["words"].to_pylist()
+    lengths = np.concatenate([_unpack(p, 1, n)[0] for p, n in zip(sent["lengths"].to_pylist(), sizes)])
+    letters = b"".join(pa.decompress(p, n, codec="zstd", asbytes=True) for p, n in zip(sent["letters"].to_pylist(), sent["bytes"].to_pylist()))
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    pieces = []
+    for at in range(0, len(words.dictionary), 2000):
+        pieces += [len(e) for e in tokenizer.encode_batch_fast(words.dictionary.slice(at, 2000).to_pylist(), add_special_tokens=False)]
+    pieces = np.array(pieces)[words.indices.to_numpy()]
+    packed = [_pack(part) for part in np.split(pieces, np.cumsum(sizes)[:-1])]
+    return pa.table({"slice": sent["slice"], "bucket": sent["bucket"], "words": sent["words"], "pieces": pa.array(packed, pa.binary())})
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(batch.num_rows):
-            ids, sizes, held, priced = (batch.column(k)[i].values for k in range(4))
-            places, counts = _unpack(batch.column(4)[i].as_py(), batch.column(5)[i].as_py())
-            if priced is None or not len(priced):
-                pieces = np.zeros(1, dtype=np.int64)
-            else:
-                pieces = np.zeros(len(priced), dtype=np.int64)
-                pieces[priced.field(0).to_numpy()] = priced.field(1).to_numpy()
+        for ids, sizes, held, pairs, packed, answers in zip(*batch.columns):
+            answers = sorted((a["bucket"], a["words"], a["pieces"]) for a in answers.as_py() or [])
+            pieces = np.concatenate([np.zeros(0, np.int64), *(_unpack(p, 1, n)[0] for _, n, p in answers)])
+            places, counts = _unpack(packed.as_py(), 2, pairs.as_py())
             sums = np.concatenate(([0], np.cumsum(pieces[places] * counts)))
-            ends = np.cumsum(held.to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [ids, sizes, pa.array(sums[ends] - sums[ends - held.to_numpy()])], names=names)
+            held = held.values.to_numpy()
+            ends = np.cumsum(held)
+            yield pa.RecordBatch.from_arrays([ids.values, sizes.values, pa.array(sums[ends] - sums[ends - held])], names=names)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,13 +168,15 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    kind = docs.schema[id_col].dataType
+    kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    layout = f"slice long, ids array<{kind.simpleString()}>, sizes array<long>, held array<int>, words array<string>, pairs int, packed binary"
+    buckets = max(1, (texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET)
+    layout = (f"slice long, ids array<{kind}>, sizes array<long>, held array<int>, "
+              "sent array<struct<bucket: int, words: int, bytes: int, lengths: binary, letters: binary>>, pairs int, packed binary")
     schema = to_arrow_schema(docs.sparkSession.createDataFrame([], layout).schema)
-    slices = stored(texts.mapInArrow(lambda b: _slices(b, definition, schema), layout), "pre-tokens")
-    words = slices.select("slice", F.posexplode("words").alias("place", "word"))
-    pieces = words.select("word").distinct().mapInArrow(lambda b: _count_pieces(b, definition), "word string, pieces int")
-    priced = words.join(pieces, "word").groupBy("slice").agg(F.collect_list(F.struct("place", "pieces")).alias("priced"))
-    return slices.join(priced, "slice", "left").select("ids", "sizes", "held", "priced", "pairs", "packed").mapInArrow(
-        lambda b: _add_up(b, [id_col, "_n_bytes", "_n_tokens"]), f"`{id_col}` {kind.simpleString()}, _n_bytes long, _n_tokens long")
+    slices = stored(texts.mapInArrow(lambda b: _slices(b, definition, buckets, schema), layout), "pre-tokens")
+    pieces = slices.select("slice", F.inline("sent")).groupBy("bucket").applyInArrow(
+        lambda t: _count_pieces(t, definition), "slice long, bucket int, words int, pieces binary")
+    answers = pieces.groupBy("slice").agg(F.collect_list(F.struct("bucket", "words", "pieces")).alias("answers"))
+    return slices.drop("sent").join(answers, "slice", "left").select("ids", "sizes", "held", "pairs", "packed", "answers").mapInArrow(
+        lambda b: _add_up(b, [id_col, "_n_bytes", "_n_tokens"]), f"`{id_col}` {kind}, _n_bytes long, _n_tokens long")

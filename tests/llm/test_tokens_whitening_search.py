@@ -31,6 +31,7 @@ def test_token_counts_equal_the_library(spark, tokenizer_file, monkeypatch):
     # Small slices and parts, so that every way of cutting the work is taken.
     monkeypatch.setattr(tokencounts, "SLICE", 60)
     monkeypatch.setattr(tokencounts, "PART", 7)
+    monkeypatch.setattr(tokencounts, "BUCKET", 500)
     library = Tokenizer.from_file(tokenizer_file)
     rows = [(i, t, i) for i, t in enumerate(ODD_TEXTS)] + [(None, "no id", 0), (3, "id again", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, words long").repartition(3)
