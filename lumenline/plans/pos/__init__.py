@@ -296,21 +296,19 @@ def _fill_candidates(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, c
 
 
 def backfill_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
-                  vendors=CONFIGURED_VENDORS, fill_period: bool = False) -> DataFrame:
+                  vendors=CONFIGURED_VENDORS) -> DataFrame:
     """Feed rows that fill missing (vendor, week) pairs, matched on the calendar's long week label.
 
-    Any time tag qualifies; the process date comes from the missing week. The
-    period is the conformed one; with ``fill_period`` a row whose short week is
-    missing takes the matched week's period instead, so that writing it closes
-    the gap (the fact table never holds a NULL period), and a row whose short week
-    names another period is left out, as that period may be loaded already.
+    Any time tag and short week qualify: vendor, period and process date are always the missing
+    week's, so writing the rows closes the gap and touches no other week.
     """
-    feeds, gaps = _fill_candidates(feed_ca, feed_us, facts, calendar, vendors)
-    rows = feeds.join(gaps, ["feed_vendor", "feed_week"])
-    if fill_period:
-        rows = rows.withColumn("forecastperiod", F.coalesce("forecastperiod", "_gap_period")).where(
-            F.col("forecastperiod") == F.col("_gap_period"))
-    return rows.select(*FACT_COLUMNS)
+    return rows_of_weeks(*_fill_candidates(feed_ca, feed_us, facts, calendar, vendors))
+
+
+def rows_of_weeks(feeds: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Fact rows for all feed rows of the given weeks (``feed_vendor``, ``feed_week``, ``_gap_period``, ``processtime``)."""
+    return feeds.join(weeks, ["feed_vendor", "feed_week"]).withColumns({
+        "forecastperiod": F.col("_gap_period"), "payment_vendor_nbr": F.col("feed_vendor")}).select(*FACT_COLUMNS)
 
 
 def backfill_plan(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame, calendar: DataFrame,
@@ -454,7 +452,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, facts_path: str) -> dict:
     t = Tables(spark, tables_dir)
     facts = read_facts(spark, facts_path)
     missing = missing_weeks(facts, t.fiscal_weeks).count()
-    rows = backfill_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks, fill_period=True)
+    rows = backfill_rows(t.pos_feed_ca, t.pos_feed_us, facts, t.fiscal_weeks)
     written = append(rows, facts_path, partition_by=PARTITION_COLUMNS, allow_empty=True)
     still = missing_weeks(read_facts(spark, facts_path), t.fiscal_weeks).count()
     return {"weeks_filled": missing - still, "rows_appended": written.rows, "weeks_still_missing": still}

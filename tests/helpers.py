@@ -30,20 +30,25 @@ def duck_rows(base_dir: str, sql: str):
     return rel.columns, [DUCK_TO_SPARK.get(t, t.lower().replace("decimal", "decimal")) for t in types], rel.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
+    if digits and isinstance(v, float):
+        return f"{v:.{digits}g}"
     return v
 
 
-def assert_same(df, base_dir: str, sql: str, ordered: bool = False):
-    """Same column names, types and rows (as a multiset, or in order when asked)."""
+def assert_same(df, base_dir: str, sql: str, ordered: bool = False, digits: int | None = None):
+    """Same column names, types and rows (as a multiset, or in order when asked).
+
+    ``digits`` compares doubles to so many digits, where both engines add them up in an order of their own.
+    """
     cols, types, expected = duck_rows(base_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     spark_types = [f.dataType.simpleString() for f in df.schema.fields]
     assert spark_types == types, list(zip(cols, spark_types, types))
-    got = [tuple(_norm(v) for v in r) for r in df.collect()]
-    expected = [tuple(_norm(v) for v in r) for r in expected]
+    got = [tuple(_norm(v, digits) for v in r) for r in df.collect()]
+    expected = [tuple(_norm(v, digits) for v in r) for r in expected]
     assert len(got) == len(expected), (len(got), len(expected))
     if ordered:
         assert got == expected

@@ -51,9 +51,10 @@ def test_backfill_closes_fillable_gaps(spark, scratch, request, which):
         return {(r[0], r[1]): r[2] for r in pos.read_facts(spark, target).groupBy(*pos.KEY).count().collect()}
 
     before = loaded_counts()
-    # The process date is the matched week's; a row whose short week names another period is left out.
-    expected = sum(r.forecastperiod is None or dates.get(r.forecastperiod) == r.processtime
-                   for r in pos.pos_backfill(spark, base).collect())
+    # Every row carries the missing week's period, whatever its short week says.
+    rows = pos.pos_backfill(spark, base).collect()
+    expected = len(rows)
+    assert all(dates[r.forecastperiod] == r.processtime for r in rows)
     result = pos.run_backfill(spark, base, target)
     after = loaded_counts()
     assert all(after[k] == n for k, n in before.items())
