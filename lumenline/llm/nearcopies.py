@@ -165,10 +165,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spread = heads.select("id", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     met = spread.join(shared, "band").select("band", "id").checkpoint()
-    rows = met.join(heads.select("id", "n", *_SKETCHES), "id").checkpoint()
+    sketches = heads.select("id", "n", *_SKETCHES).join(met.select("id").distinct(), "id", "left_semi").checkpoint()
     sets = texts.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(
         lambda batches: _sets(batches, words_per_shingle), "id long, shingles array<long>").checkpoint()
-    labels = component_labels(_links(rows, sets, similarity))
+    labels = component_labels(_links(met, sketches, sets, similarity))
 
     found = member.join(labels, member.first_id == labels.node, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id"))
@@ -176,21 +176,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def _links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _links(rows: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Confirmed links enough to connect all sets that are linked and share a band's bucket.
 
     In every turn a bucket's members meet one of them, the pivot, and each confirms its most similar pivot only.
     What is in one component then needs no further pairs. Turns go on until few members are outside the main component of
-    their bucket, or a turn hardly helps; these last members meet all others, so that no link is missed.
+    their bucket, or a turn hardly helps; these last members meet all others, so that no link is missed. The turns pass on
+    bands and ids only; sketches join the pairs that need them.
     """
     links = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     mixed = rows.withColumns({"component": F.col("id"), "outside": F.lit(True)})
     few, before, turn = rows.count(), math.inf, 0
     while True:
-        pivots = mixed.groupBy("band").agg(F.min_by("id", F.struct("outside", F.xxhash64("id", "band", F.lit(turn)))).alias("pivot"))
-        chosen = mixed.join(pivots, "band").where("id = pivot").drop("pivot")
-        nearest = _alike(chosen, mixed, similarity).groupBy(F.col("r").alias("b")).agg(
-            F.min_by("l", F.struct("differing", "l")).alias("a"))
+        pivots = mixed.groupBy("band").agg(F.min_by(
+            F.struct("id", "component"), F.struct("outside", F.xxhash64("id", "band", F.lit(turn)), "id")).alias("pivot"))
+        pairs = mixed.join(pivots, "band").where("component <> pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
+        # The pivots' sketches come first: their copies lie together and shrink to little when they are shuffled.
+        known = pairs.join(sketches.alias("l"), F.expr("a = l.id")).join(sketches.alias("r"), F.expr("b = r.id"))
+        nearest = known.where(_alike(similarity)).groupBy("b").agg(F.min_by("a", F.struct(F.expr(_flips("s")), F.col("a"))).alias("a"))
         links = links.union(_confirmed(nearest.select("a", "b"), sets, similarity)).checkpoint()
 
         named = mixed.drop("component", "outside").join(component_labels(links), F.col("id") == F.col("node"), "left").drop(
@@ -204,17 +207,18 @@ def _links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         if left <= few or left > 0.5 * before:
             break
         before, turn = left, turn + 1
-    rest = _alike(mixed.where("outside"), mixed, similarity).select(
-        F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b")).distinct()
+    # Here pairs are many and nearly all fail, so sketches are compared within the join.
+    last = mixed.join(sketches, "id")
+    rest = last.where("outside").alias("l").join(last.alias("r"), F.expr(
+        f"l.band = r.band AND l.component <> r.component AND {_alike(similarity)}")).select(
+        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
     return links.union(_confirmed(rest, sets, similarity))
 
 
-def _alike(some: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (l, r) of one band in different components whose set sizes and sketches allow the similarity."""
-    return some.alias("l").join(rows.alias("r"), F.expr(
-        f"l.band = r.band AND l.component <> r.component AND least(l.n, r.n) >= {similarity!r} * greatest(l.n, r.n) - 0.000001 "
-        f"AND {_flips('s')} <= {most_flips(similarity)} AND {set_condition(similarity)}")).select(
-        F.col("l.id").alias("l"), F.col("r.id").alias("r"), F.expr(_flips("s")).alias("differing"))
+def _alike(similarity: float) -> str:
+    """SQL that holds for sets l and r whose sizes and sketches allow the similarity."""
+    return (f"least(l.n, r.n) >= {similarity!r} * greatest(l.n, r.n) - 0.000001 "
+            f"AND {_flips('s')} <= {most_flips(similarity)} AND {set_condition(similarity)}")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
