@@ -115,12 +115,16 @@ def _summary(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(n)), top, np.log1p(expected), np.log1p(100 * expected / np.maximum(n, 1))], axis=1)
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 40) -> ToxicityModel:
-    """Fit the field and the document weights on labelled texts. Without texts of both labels, scores are the share of label 1."""
-    features, first = [np.zeros((0, 1 + len(BEGINNINGS)), np.int32)], [np.zeros(1, np.int64)]
-    for block in word_blocks(pa.array(texts, pa.string())):
+def train(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 40) -> ToxicityModel:
+    """Fit the field and the document weights on labelled texts. Without texts of both labels, scores are the share of label 1.
+
+    Whatever covers all texts is worked out block by block, so that little more than the features is in memory at a time.
+    """
+    features, first, blocks = [np.zeros((0, 1 + len(BEGINNINGS)), np.int32)], [np.zeros(1, np.int64)], []
+    for block in word_blocks(texts):
         features.append(token_features(block))
         first.append(block.first[1:] + first[-1][-1])
+        blocks.append(block.rows)
     features, first = np.concatenate(features), np.concatenate(first)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     positive = int(toxic.sum())
@@ -131,10 +135,12 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40) -> ToxicityMode
 
     # Documents of each label that hold a feature.
     held = np.zeros((2, SLOTS))
-    for kind in features.T:
-        pairs = np.unique(owner * SLOTS + kind)
-        for label in (0, 1):
-            held[label] += np.bincount(pairs[toxic[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
+    for start, stop in blocks:
+        own = slice(first[start], first[stop])
+        for kind in features[own].T:
+            pairs = np.unique(owner[own] * SLOTS + kind)
+            for label in (0, 1):
+                held[label] += np.bincount(pairs[toxic[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
     lift = ((held[1] + 0.1) / positive) / ((held[0] + 0.5) / (len(texts) - positive))
     telling = (lift >= LIFT) & (held[1] >= max(3, 0.01 * positive))
     labels = telling[features].any(axis=1) & (toxic[owner] == 1)
@@ -164,7 +170,11 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40) -> ToxicityMode
         move_square += slope ** 2
         moves -= 0.2 * slope / np.sqrt(move_square)
     model = ToxicityModel(weights.astype(np.float32), float(bias), np.exp(moves), np.ones(2), np.zeros(4))
-    model.document = _logistic(_summary(model.marginals(features, first[:-1]), first), toxic)
+    parts = []
+    for start, stop in blocks:
+        places = first[start:stop + 1] - first[start]
+        parts.append(_summary(model.marginals(features[first[start]:first[stop]], places[:-1]), places))
+    model.document = _logistic(np.concatenate(parts), toxic)
     return model
 
 
@@ -210,8 +220,8 @@ def train_on(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str
         part = admitted.where(F.col("y") == label).orderBy(F.xxhash64(id_col), id_col).limit(most)
         picked = part if picked is None else picked.union(part)
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(picked), id_col).select(
-        "text", "y").distinct().orderBy("y", F.xxhash64("text")).collect()
-    model = train([r.text or "" for r in rows], np.array([r.y for r in rows], dtype=np.int64))
+        "text", "y").distinct().orderBy("y", F.xxhash64("text")).toArrow()
+    model = train(rows["text"], np.asarray(rows["y"]).astype(np.int64))
     held = dict(admitted.groupBy("y").count().collect())
     toxic, clean = held.get(1, 0), held.get(0, 0)
     # Rows that each sampled one stands for, toxic against clean.
