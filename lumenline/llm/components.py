@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from lumenline.session import checkpoint_dir
 
 
+# Up to this many rows of ids stay in one task; shuffling so few costs more files and tasks than it spreads work.
+ONE_TASK = 200_000
+
+
+def gathered(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in one partition if their ``count`` is small, so that grouping and joining them shuffles nothing."""
+    return rows.coalesce(1) if count <= ONE_TASK else rows
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """(node, component) for every id in ``links`` (columns a and b); the component is its smallest id.
 
@@ -26,6 +35,7 @@ def component_labels(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
         before = state
+        edges = gathered(edges, state[0])
         lowest = edges.union(edges.select("v", "u")).toDF("node", "other").groupBy("node").agg(
             F.least(F.min("other"), F.col("node")).alias("m"))
         upward = edges.join(lowest, edges.v == lowest.node).select(F.col("u"), F.col("m").alias("v"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenline.llm.components import component_labels
+from lumenline.llm.components import component_labels, gathered
 from lumenline.llm.words import WordBlock, mix, window_hashes, word_blocks
 from lumenline.session import checkpoint_dir
 
@@ -185,8 +185,8 @@ def _links(rows: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: fl
     bands and ids only; sketches join the pairs that need them.
     """
     links = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    mixed = rows.withColumns({"component": F.col("id"), "outside": F.lit(True)})
     few, before, turn = rows.count(), math.inf, 0
+    mixed = gathered(rows, few).withColumns({"component": F.col("id"), "outside": F.lit(True)})
     while True:
         pivots = mixed.groupBy("band").agg(F.min_by(
             F.struct("id", "component"), F.struct("outside", F.xxhash64("id", "band", F.lit(turn)), "id")).alias("pivot"))
