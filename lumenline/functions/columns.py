@@ -66,13 +66,14 @@ def parse_percent(c, dtype: DecimalType = DecimalType(18, 6)) -> Column:
 
     With a ``%`` the rest, trimmed, is divided by 100; otherwise the trimmed text is
     read as is. Text that is not a plain decimal number, or is too large, gives NULL.
+    The value is rounded once, half up: a percentage before it is divided, which then is exact.
     """
     c = _col(c)
     pct = F.trim(F.regexp_replace(c, "%", ""))
     plain = F.trim(c)
-    wide = DecimalType(38, 12)
-    return (F.when(c.contains("%"), F.when(pct.rlike(PLAIN_NUMBER), pct.try_cast(wide) / F.lit(100)))
-            .otherwise(F.when(plain.rlike(PLAIN_NUMBER), plain.try_cast(wide)))
+    percent, fraction = DecimalType(36, dtype.scale - 2), DecimalType(38, dtype.scale)
+    return (F.when(c.contains("%"), F.when(pct.rlike(PLAIN_NUMBER), pct.try_cast(percent) / F.lit(100)))
+            .otherwise(F.when(plain.rlike(PLAIN_NUMBER), plain.try_cast(fraction)))
             .try_cast(dtype))
 
 

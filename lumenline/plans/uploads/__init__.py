@@ -319,6 +319,41 @@ def percent_values(upload_lines: DataFrame) -> DataFrame:
     return texts.select("rate_text", parse_percent("rate_text").alias("value"))
 
 
+def row_reasons(upload_lines: DataFrame, items: DataFrame, customers: DataFrame, weekly_ad: DataFrame) -> DataFrame:
+    """Every row of every layout with the first check it fails (NULL if none) and whether that aborts its file."""
+    checked = {
+        "ad_spend": check_ad_spend(upload_lines, items, customers, weekly_ad, with_status=False),
+        "allowance": check_allowances(upload_lines, customers, with_status=False),
+        "led_expense": check_led_expense(upload_lines, items, with_status=False),
+        "comp_shop": check_comp_shop(upload_lines, items, with_status=False),
+        "item_credit": check_item_credits(upload_lines, items, customers, with_status=False),
+        "po_price": check_po_prices(upload_lines, with_status=False),
+        "item_description": check_item_descriptions(upload_lines, items, with_status=False),
+        "item_dimension": check_item_dimensions(upload_lines, items, with_status=False),
+    }
+    reasons = None
+    for layout, rows in checked.items():
+        part = rows.select(F.lit(layout).alias("layout"), "file_name", "line_no", "reason", "aborting")
+        reasons = part if reasons is None else reasons.unionByName(part)
+    return reasons
+
+
+def rejects_by_reason(upload_lines: DataFrame, items: DataFrame, customers: DataFrame, weekly_ad: DataFrame,
+                      headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejected rows per layout, file and reason, with the first line to look at.
+
+    A row counts once, under the first check it fails. Price changes that were staged but fail against their purchase order
+    count with that message. Rows that were only given up with their file have no fault and are left out.
+    """
+    columns = ["layout", "file_name", "line_no", "reason"]
+    staged = check_po_prices(upload_lines).where(F.col("status") == "accepted")
+    priced = apply_po_price_checks(staged, headers, lines, items).select(
+        F.lit("po_price").alias("layout"), "file_name", "line_no", F.col("error_message").alias("reason"))
+    rejected = row_reasons(upload_lines, items, customers, weekly_ad).select(*columns).unionByName(priced).where("reason IS NOT NULL")
+    return rejected.groupBy("layout", "file_name", "reason").agg(
+        F.count(F.lit(1)).alias("rejected_rows"), F.min("line_no").alias("first_line_no"))
+
+
 def file_outcomes(upload_lines: DataFrame, items: DataFrame, customers: DataFrame,
                   weekly_ad: DataFrame) -> DataFrame:
     """Per uploaded file: admitted or not, the outcome of its layout's load, accepted and rejected rows.
@@ -326,20 +361,7 @@ def file_outcomes(upload_lines: DataFrame, items: DataFrame, customers: DataFram
     The rows' reasons are aggregated per file directly: a file with an aborting
     reason accepts nothing; otherwise its rows without a reason are accepted.
     """
-    checked = [
-        check_ad_spend(upload_lines, items, customers, weekly_ad, with_status=False),
-        check_allowances(upload_lines, customers, with_status=False),
-        check_led_expense(upload_lines, items, with_status=False),
-        check_comp_shop(upload_lines, items, with_status=False),
-        check_item_credits(upload_lines, items, customers, with_status=False),
-        check_po_prices(upload_lines, with_status=False),
-        check_item_descriptions(upload_lines, items, with_status=False),
-        check_item_dimensions(upload_lines, items, with_status=False),
-    ]
-    reasons = None
-    for df in checked:
-        part = df.select("file_name", "reason", "aborting")
-        reasons = part if reasons is None else reasons.unionByName(part)
+    reasons = row_reasons(upload_lines, items, customers, weekly_ad)
     per_file = reasons.groupBy("file_name").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("_clean"),
         F.count(F.lit(1)).alias("_rows"),
@@ -584,3 +606,9 @@ def ad_spend_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uploaded ad-spend rows whose item, customer and start date are already stored."""
     t = Tables(spark, base_dir)
     return ad_spend_conflict_rows(t.upload_lines, t.item_master, t.cust_accounts, t.weekly_ad)
+
+
+def upload_rejects_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected upload rows per layout, file and reason, for the people who fix the files."""
+    t = Tables(spark, base_dir)
+    return rejects_by_reason(t.upload_lines, t.item_master, t.cust_accounts, t.weekly_ad, t.po_headers, t.po_lines)

@@ -13,7 +13,7 @@ texts AS (
 SELECT rate_text,
        CAST(CASE WHEN contains(rate_text, '%')
                  THEN CASE WHEN regexp_full_match(trim(replace(rate_text, '%', '')), '[+-]?[0-9]+(\.[0-9]+)?')
-                           THEN CAST(trim(replace(rate_text, '%', '')) AS DECIMAL(38,12)) / 100 END
-                 ELSE CASE WHEN regexp_full_match(trim(rate_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(rate_text) AS DECIMAL(38,12)) END
+                           THEN CAST(trim(replace(rate_text, '%', '')) AS DECIMAL(36,4)) / 100 END
+                 ELSE CASE WHEN regexp_full_match(trim(rate_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(rate_text) AS DECIMAL(38,6)) END
             END AS DECIMAL(18,6)) AS value
 FROM texts

@@ -45,7 +45,9 @@ def test_plain_numbers(spark):
 
 def test_parse_percent(spark):
     cases = {"4.75%": Decimal("0.047500"), "0.035": Decimal("0.035000"), " 3 % ": Decimal("0.030000"),
-             "x": None, "1.5%%": Decimal("0.015000"), "": None}
+             "x": None, "1.5%%": Decimal("0.015000"), "": None,
+             # Rounded once: no nines carried up in between.
+             "0.0000004999999": Decimal("0"), "0.00004999999%": Decimal("0"), "0.0000005": Decimal("0.000001"), "0.00005%": Decimal("0.000001")}
     for text, want in cases.items():
         assert _one(spark, C.parse_percent, text) == want, text
 
