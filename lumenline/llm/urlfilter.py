@@ -1,7 +1,7 @@
 """Judge URLs by host and path rules through hashed expressions.
 
-A URL stands for all its expressions: each suffix of its host, joined with each prefix of its path that is as
-long as some rule's path. Expressions meet the rules on a short prefix of their SHA-256 digest; full digests
+A URL stands for all its expressions: each suffix of its host with as many labels as some rule's host, joined with
+each prefix of its path that is as long as some rule's path. Expressions meet the rules on a short prefix of their SHA-256 digest; full digests
 confirm a match, and the longest rule decides.
 """
 
@@ -35,16 +35,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     """
     listed = rules.select(
         F.concat(F.translate("host", _UPPER, _LOWER), F.coalesce("path", F.lit(""))).alias("rule"), "verdict",
-        F.length(F.coalesce("path", F.lit(""))).alias("path_length")).where("rule IS NOT NULL").withColumn(
+        F.length(F.coalesce("path", F.lit(""))).alias("path_length"), F.size(F.split("host", r"\.")).alias("labels")).where("rule IS NOT NULL").withColumn(
         "rule_digest", F.sha2("rule", 256)).withColumn("rule_short", F.substring("rule_digest", 1, _SHORT))
     # Few values: no more than the longest rule has characters.
     lengths = sorted(r[0] for r in listed.select("path_length").distinct().collect())
+    depths = sorted(r[0] for r in listed.select("labels").distinct().collect())
     url = F.col(url_col).cast("string")
     judged = pages.withColumns({"_url": url, "_host": url_host(url), "_path": url_path(url)})
 
     different = judged.select("_url", "_host", "_path").where("_host <> ''").distinct()
-    labels = F.split("_host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    dots = F.length("_host") - F.length(F.replace("_host", F.lit(".")))
+    suffixes = F.array_compact(F.array(*(F.when(dots >= n - 1, F.substring_index("_host", ".", -n)) for n in depths)))
     prefixes = F.array_compact(F.array(*(F.when(F.length("_path") >= n, F.substring("_path", 1, n)) for n in lengths)))
     expressions = different.withColumn("_suffix", F.explode(suffixes)).withColumn("_prefix", F.explode(prefixes)).select(
         "_url", F.sha2(F.concat("_suffix", "_prefix"), 256).alias("digest")).withColumn("short", F.substring("digest", 1, _SHORT))

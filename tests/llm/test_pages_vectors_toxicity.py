@@ -24,6 +24,14 @@ def test_url_rules(spark):
     assert all((r._host, r._path, r._rule, r._verdict) == urls[r.url] for r in got)
 
 
+def test_very_long_hosts_and_empty_tables(spark):
+    rules = spark.createDataFrame([("a.b", "/x", "block"), ("b", None, "allow")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "b/xy"), (2, "http://b/x"), (3, "http://.b/"), (4, "http://c./")], "page_id long, url string")
+    assert {r.page_id: r._rule for r in urlfilter.judge_urls(pages, rules).collect()} == {1: "a.b/x", 2: "b", 3: "b", 4: None}
+    assert urlfilter.judge_urls(pages.limit(0), rules).count() == 0
+    assert {r._verdict for r in urlfilter.judge_urls(pages, rules.limit(0), otherwise="block").collect()} == {"block"}
+
+
 @pytest.fixture(scope="module")
 def labeller():
     return extraction.trained_labeller()
