@@ -203,7 +203,7 @@ def _links(rows: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: fl
             F.count("*").alias("parts")).where("parts > 1").drop("parts")
         found = named.join(mains, "band").withColumn("outside", F.expr("component <> main")).checkpoint()
         left = found.where("outside").agg(F.sum("members")).first()[0] or 0
-        mixed = found.drop("main", "members")
+        mixed = gathered(found.drop("main", "members"), few)
         if left <= few or left > 0.5 * before:
             break
         before, turn = left, turn + 1
