@@ -4,6 +4,7 @@ Numbers, names and units are replaced by typed placeholders. Windows of the resu
 hash. Where an item's window appears in a document, the values that fill its placeholders must map
 one to one from the item to the document; windows that hold a value which does not are no evidence, and
 the others around it must make up a larger share of the item.
+Items too short or too poor in plain words for such windows are looked for as they are, from their first word to their last.
 All of it is Spark SQL.
 """
 
@@ -76,16 +77,52 @@ def _windows(template: Column, words: int) -> Column:
     return _once(template, of)
 
 
+def _plain(words: Column) -> Column:
+    """Words without the marks of names."""
+    return F.transform(words, lambda w: F.replace(w, F.lit(_MARK), F.lit("")))
+
+
+def _exact_items(read: DataFrame, items: DataFrame, words: int, alone_below: int) -> DataFrame | None:
+    """(doc, item) for ``items`` whose words all stand in a document in a row, values unchanged; None without such items.
+
+    An item's runs of up to ``words`` words must all lie in the document at one distance from their places in the item.
+    """
+    wanted = items.select("item", _plain(F.col("w")).alias("w")).where(F.size("w") > 0).withColumn("run", F.least(F.size("w"), F.lit(words)))
+    # There are no more different lengths than ``words``.
+    lengths = sorted(r.run for r in wanted.select("run").distinct().collect())
+    if not lengths:
+        return None
+
+    def runs(length: int) -> Column:
+        return F.transform(_windows(F.transform("w", lambda w: F.xxhash64(w)), length), lambda h: F.struct(F.lit(length).alias("run"), h.alias("hash")))
+
+    asked = None
+    for length in lengths:
+        part = wanted.where(F.col("run") == length).select("item", F.size("w").alias("size"), F.posexplode(runs(length)).alias("at", "key"))
+        asked = part if asked is None else asked.union(part)
+    asked = asked.distinct().checkpoint()
+    spread = None
+    plain = read.select("doc", _plain(_words(F.col("text"))).alias("w"))
+    for length in lengths:
+        part = plain.select("doc", F.size("w").alias("total"), F.posexplode(runs(length)).alias("place", "key"))
+        spread = part if spread is None else spread.union(part)
+    met = spread.join(looked_up(asked), "key").where((F.col("size") >= alone_below) | (F.col("size") == F.col("total")))
+    return met.groupBy("doc", "item", "size", "key.run", (F.col("place") - F.col("at")).alias("shift")).agg(
+        F.countDistinct("at").alias("found")).where("found = size - run + 1").select("doc", "item").distinct()
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.5, id_col: str = "doc_id",
-                 text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", clashing_share: float = 2 / 3) -> DataFrame:
+                 text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", clashing_share: float = 2 / 3,
+                 alone_below: int = 3) -> DataFrame:
     """(doc id, item id, matched, windows, share) for every item of which a document holds at least ``share``.
 
     The share is that of the item's different windows of ``words`` words found in the document. A value of
     the item's placeholders must stand for one value only in an occurrence, and the other way round; windows
     with a changed value that breaks this do not count. If the rest of such occurrences is needed to reach
     ``share``, the document must hold at least ``clashing_share``. Windows
-    with fewer than three plain words are not used; items without any window match nothing. Null texts and
-    ids match nothing; rows that share an id count as one document.
+    with fewer than three plain words are not used. An item without any other window is one window as a whole, values
+    unchanged; if it has fewer than ``alone_below`` words, which any text may hold by chance, it must be all that a document says.
+    Null texts, texts without words and null ids match nothing; rows that share an id count as one document.
     """
     checkpoint_dir(docs.sparkSession)
     items = benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col).cast("string")).alias("w")).where(
@@ -122,5 +159,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: f
         F.max(F.col("clashes").isNull().cast("int")).alias("whole")).groupBy("doc", "item").agg(
         F.count("*").alias("matched"), F.sum("whole").alias("whole"))
     enough = (F.col("whole") / F.col("windows") >= share) | (F.col("share") >= max(share, clashing_share))
-    return matched.join(counts, "item").withColumn("share", F.col("matched") / F.col("windows")).where(enough).select(
-        F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched", "windows", "share")
+    leaked = matched.join(counts, "item").withColumn("share", F.col("matched") / F.col("windows")).where(enough).select(
+        "doc", "item", "matched", "windows", "share")
+    exact = _exact_items(read, items.join(counts, "item", "left_anti"), words, alone_below)
+    if exact is not None:
+        leaked = leaked.union(exact.select("doc", "item", F.lit(1).cast("long"), F.lit(1).cast("long"), F.lit(1.0)))
+    return leaked.withColumnsRenamed({"doc": id_col, "item": item_col})

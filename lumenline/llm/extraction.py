@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +27,10 @@ PATH_DIMS, WORD_DIMS, MEASURES = 96, 16, 5
 INPUTS = PATH_DIMS + WORD_DIMS + MEASURES
 HIDDEN = 16
 TRAINING_PAGES = 1200
+# A task holds about so many bytes of pages as blocks at a time, and lays out about so many blocks side by side; a larger page goes alone.
+PAGE_BYTES, PLACES = 4 << 20, 20_000
+# Steps whose inputs are weighted at once.
+_STRETCH = 1024
 
 # Elements whose text is never shown as text.
 _SILENT = "script|style|noscript|template|svg|iframe|object|select|textarea|math"
@@ -129,10 +134,11 @@ def _read(x: np.ndarray, w: np.ndarray, u: np.ndarray, there: np.ndarray, keep:
     """One direction of the LSTM over (time, page, input); rows that are not ``there`` pass the state on."""
     steps, n, _ = x.shape
     h = c = np.zeros((n, HIDDEN), dtype=x.dtype)
-    given = x @ w
     out, saved = np.empty((steps, n, HIDDEN), dtype=x.dtype), []
     for t in range(steps):
-        z = given[t] + h @ u
+        if t % _STRETCH == 0:
+            given = x[t:t + _STRETCH] @ w
+        z = given[t % _STRETCH] + h @ u
         i, f, o = (_squash(z[:, k * HIDDEN:(k + 1) * HIDDEN]) for k in range(3))
         g = np.tanh(z[:, 3 * HIDDEN:])
         new = f * c + i * g
@@ -287,23 +293,44 @@ def trained_labeller(pages: int = TRAINING_PAGES) -> BlockLabeller:
     return model
 
 
+def _page_groups(sizes: list[int], most: int, total: int, by_longest: bool = False) -> Iterator[tuple[int, int]]:
+    """Ranges of at most ``most`` consecutive pages whose sizes stay within ``total``, or one larger page.
+
+    With ``by_longest`` every page counts as much as the longest of its range.
+    """
+    start = held = longest = 0
+    for i, size in enumerate(sizes):
+        longest = max(longest, size)
+        held = longest * (i + 1 - start) if by_longest else held + size
+        if i > start and (held > total or i - start >= most):
+            yield start, i
+            start, held, longest = i, size, size
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def page_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
+    """The content blocks of each page, joined by a space."""
+    blocks = [page_blocks(p or "") for p in pages]
+    texts = [""] * len(pages)
+    # Pages with similar numbers of blocks lie side by side.
+    order = sorted((i for i, p in enumerate(blocks) if p), key=lambda i: len(blocks[i]))
+    for start, stop in _page_groups([len(blocks[i]) for i in order], 50, PLACES, by_longest=True):
+        chosen = [blocks[i] for i in order[start:stop]]
+        content = model.label(block_vectors(chosen), np.array([len(p) for p in chosen])) >= 0.5
+        first = 0
+        for i, page in zip(order[start:stop], chosen):
+            texts[i] = " ".join(b[0] for b, y in zip(page, content[first:first + len(page)]) if y)
+            first += len(page)
+    return texts
+
+
 def _extract(batches: Iterator[pa.RecordBatch], model: BlockLabeller) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for at in range(0, whole.num_rows, 200):
-            batch = whole.slice(at, 200)
-            pages = [page_blocks(p or "") for p in batch.column(batch.num_columns - 1).to_pylist()]
-            texts = [""] * len(pages)
-            # Pages of similar length side by side; those with very many blocks by themselves.
-            order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-            for s in range(0, len(order), 50):
-                some = order[s:s + 50]
-                chosen = [pages[i] for i in some]
-                sizes = np.array([len(p) for p in chosen])
-                content = model.label(block_vectors(chosen), sizes) >= 0.5
-                first = 0
-                for i, page in zip(some, chosen):
-                    texts[i] = " ".join(b[0] for b, y in zip(page, content[first:first + len(page)]) if y)
-                    first += len(page)
+        sizes = pc.fill_null(pc.binary_length(whole.column(whole.num_columns - 1)), 0).to_pylist()
+        for start, stop in _page_groups(sizes, 200, PAGE_BYTES):
+            batch = whole.slice(start, stop - start)
+            texts = page_texts(batch.column(batch.num_columns - 1).to_pylist(), model)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*batch.schema.names[:-1], "_text"])
 
 

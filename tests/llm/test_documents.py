@@ -181,3 +181,16 @@ def test_leaks_with_one_clashing_value_are_found_by_their_other_windows(spark):
     assert set(got) == {1, 2, 3}
     # An unchanged value is evidence; only the windows around changed ones are left out.
     assert got[2].matched < got[3].matched < got[1].matched == got[1].windows
+
+
+def test_items_without_template_windows_are_found_word_for_word(spark):
+    items = spark.createDataFrame([
+        (1, "What is 12 * 7?"), (2, "Paris"), (3, "1 2 3 4 5 6 7 8"), (4, ""), (5, None), (6, "9 9 9 9 9 9 9"), (7, "Who wrote Faust?")],
+        "item_id long, text string")
+    table = spark.createDataFrame([
+        (1, "Quiz night. What is 12 * 7? Nobody knew."), (2, "What is 12 * 8?"), (3, "We went to Paris."), (4, "paris!"), (5, "0 1 2 3 4 5 6 7 8 9"),
+        (6, "1 2 3 4 5 0 4 5 6 7 8"), (7, "9 9 9 9 9 9"), (8, " ".join(["9"] * 40)), (9, "i know who wrote faust"), (10, ""), (11, None), (None, "Paris"),
+        (4, "paris!")], "doc_id long, text string")
+    got = [(r.doc_id, r.item_id) for r in decontamination.leaked_items(table, items).collect()]
+    assert sorted(got) == [(1, 1), (4, 2), (5, 3), (8, 6), (9, 7)]
+    assert decontamination.leaked_items(table.limit(0), items).count() == decontamination.leaked_items(table, items.limit(0)).count() == 0

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,6 +54,25 @@ def test_main_text(spark, labeller):
     assert got[1] == "A & B One bold word. Two Thé end." and got[2] == got[3] == ""
 
 
+def test_pages_with_very_many_blocks_go_alone_and_stay_small(labeller):
+    long = "<body><article><ul>" + "".join(f"<li>Item {i}.</li>" for i in range(50_000)) + "</ul></article></body>"
+    short = "<body><nav><a href='/'>Home</a></nav><article><p>The story, told in full.</p></article></body>"
+    groups = list(extraction._page_groups([3] * 60 + [50_000], 50, extraction.PLACES, by_longest=True))
+    assert groups == [(0, 50), (50, 60), (60, 61)]
+    assert list(extraction._page_groups([], 50, 10)) == [] and list(extraction._page_groups([20, 1, 9, 1], 50, 10)) == [(0, 1), (1, 3), (3, 4)]
+    tracemalloc.start()
+    texts = extraction.page_texts([short] * 60 + [long, None], labeller)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    assert texts[:60] == extraction.page_texts([short], labeller) * 60 and texts[-1] == ""
+    # Blocks are labelled alike whether their page is read in one stretch or in many.
+    blocks = extraction.page_blocks(long)[:3000]
+    whole = labeller.label(extraction.block_vectors([blocks]), np.array([3000]))
+    beside = labeller.label(extraction.block_vectors([blocks, blocks[:5]]), np.array([3000, 5]))
+    assert np.allclose(whole, beside[:3000], atol=1e-5)
+
+
 @pytest.mark.parametrize("icon", ['<svg class="logo"/>', "<math />", '<SVG title="a > b" />', "<svg-icon name='x'></svg-icon>",
                                   '<svg><path d="M0"/><text>no</text></svg>'])
 def test_icons_do_not_hide_what_follows(icon):
