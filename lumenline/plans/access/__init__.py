@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenline.operators.changes import apply_change_set
-from lumenline.operators.pairs import spread_pairs
+from lumenline.operators.pairs import missing_pairs
 from lumenline.sinks.writes import apply_updates, number_after_max
 
 USER_COLUMNS = ["user_id", "user_name", "email", "full_name", "active_flag", "role_id"]
@@ -91,8 +91,7 @@ def access_check(requests: DataFrame, grants: DataFrame, modules: DataFrame) ->
 
 def modules_lacking(users: DataFrame, modules: DataFrame, grants: DataFrame) -> DataFrame:
     """For each user, the modules with no grant row at all, whatever its flags."""
-    pairs = spread_pairs(users.select("user_id"), modules.select("module_id", "module_name"), "user_id")
-    return pairs.join(grants.select("user_id", "module_id"), ["user_id", "module_id"], "left_anti")
+    return missing_pairs(users, modules.select("module_id", "module_name"), grants, "user_id", "module_id")
 
 
 def grant_modules(grants: DataFrame, requests: DataFrame, users: DataFrame, modules: DataFrame,

@@ -1,20 +1,16 @@
-"""How long stock and open orders last at the rate that stores sell, what to buy, and what the stock cost."""
+"""How long stock and open orders last at the rate that stores sell, and what to buy."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenline.functions.columns import comparable_number
 from lumenline.plans.inventory import APPROVED, WAREHOUSE_ORG, availability
 from lumenline.plans.pos.stores import latest_periods, net_units
 from lumenline.sources.tables import Tables
 
 
-def comparable_number(number: str) -> Column:
-    """An item or model number as POS rows and items are matched: case and outer spaces play no part."""
-    return F.lower(F.trim(number))
-
-
 def model_demand(facts: DataFrame, weeks: int = 13) -> DataFrame:
     """Net units of each model (``_model``, as compared) over every vendor's latest ``weeks`` periods, and units a week.
 

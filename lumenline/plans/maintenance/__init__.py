@@ -22,33 +22,26 @@ from lumenline.schemas import MONEY
 MIN_PRICE = 0.01
 
 
-def _value_rules(action: Column, rules: dict[str, Column]) -> dict[str, Column]:
-    """Value rules apply to adds and edits; a delete needs only its key."""
-    return {name: action.isin(ADD, EDIT) & cond for name, cond in rules.items()}
+def with_errors(changes: DataFrame, form: str, more: dict[str, Column] | None = None) -> DataFrame:
+    """Add an ``errors`` array: the rules of the entry form, and of ``more``, that each change breaks.
 
-
-def with_errors(changes: DataFrame, key_rules: dict[str, Column], value_rules: dict[str, Column]) -> DataFrame:
-    """Add an ``errors`` array: key rules apply to every change, value rules to adds and edits."""
-    rules = dict(key_rules)
-    rules.update(_value_rules(F.col("action"), value_rules))
-    return changes.withColumn("errors", broken_rules(rules))
+    A delete needs its key only; what the form says about values holds for adds and edits.
+    """
+    entered = F.col("action").isin(ADD, EDIT)
+    rules = {name: broken if name.endswith("required") else entered & broken for name, broken in form_rules(form).items()}
+    return changes.withColumn("errors", broken_rules(rules | (more or {})))
 
 
 def maintain_allowances(table: DataFrame, changes: DataFrame, customers: DataFrame, user_id: int, as_of):
     """Allowance table after a batch keyed on customer; rates come in percent and are stored as fractions.
 
-    Adds need a known customer without an allowance row; rates must not be negative.
+    Adds need a known customer without an allowance row.
     """
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     prepared = (changes.join(known, "customer_id", "left")
                 .withColumn("allowance", percent_to_fraction("allowance_pct"))
                 .withColumn("commission", percent_to_fraction("commission_pct")))
-    checked = with_errors(
-        prepared,
-        {"customer_id required": F.col("customer_id").isNull(),
-         "unknown customer": (F.col("action") == ADD) & F.col("_known").isNull()},
-        {"allowance >= 0": F.col("allowance_pct").isNotNull() & (F.col("allowance_pct") < 0),
-         "commission >= 0": F.col("commission_pct").isNotNull() & (F.col("commission_pct") < 0)})
+    checked = with_errors(prepared, "allowance", {"unknown customer": (F.col("action") == ADD) & F.col("_known").isNull()})
     return apply_change_set(table, checked, ["customer_id"], ["allowance", "commission"], user_id, as_of)
 
 
@@ -58,35 +51,19 @@ def maintain_led_expense(table: DataFrame, changes: DataFrame, items: DataFrame,
              .withColumn("_known", F.lit(True)))
     prepared = (changes.join(known, "inventory_item_id", "left")
                 .withColumn("led_expense", percent_to_fraction("led_expense_pct")))
-    checked = with_errors(
-        prepared,
-        {"item required": F.col("inventory_item_id").isNull(),
-         "unknown item": (F.col("action") == ADD) & F.col("_known").isNull()},
-        {"led expense >= 0": F.col("led_expense_pct").isNotNull() & (F.col("led_expense_pct") < 0)})
+    checked = with_errors(prepared, "led_expense", {"unknown item": (F.col("action") == ADD) & F.col("_known").isNull()})
     return apply_change_set(table, checked, ["inventory_item_id"], ["led_expense"], user_id, as_of)
 
 
 def maintain_comp_shop(table: DataFrame, changes: DataFrame, user_id: int, as_of):
-    """Competitor price table after a batch keyed on (item, brand); both prices at least 0.01."""
-    checked = with_errors(
-        changes,
-        {"item required": F.col("inventory_item_id").isNull()},
-        {"our retail >= 0.01": below(F.col("our_retail"), MIN_PRICE),
-         "price >= 0.01": below(F.col("price"), MIN_PRICE)})
-    checked = (checked.withColumn("our_retail", F.col("our_retail").cast(MONEY))
-               .withColumn("price", F.col("price").cast(MONEY)))
+    """Competitor price table after a batch keyed on (item, brand)."""
+    checked = with_errors(changes, "comp_shop").withColumns({c: F.col(c).cast(MONEY) for c in ("our_retail", "price")})
     return apply_change_set(table, checked, ["inventory_item_id", "brand"], ["our_retail", "price"], user_id, as_of)
 
 
 def maintain_item_credits(table: DataFrame, changes: DataFrame, user_id: int, as_of):
-    """Credit table after a batch of edits keyed on (customer, item); the amount must be at least 0.01."""
-    checked = with_errors(
-        changes,
-        {"edit only": F.col("action") != EDIT,
-         "customer required": F.col("customer_id").isNull(),
-         "item required": F.col("inventory_item_id").isNull()},
-        {"credit >= 0.01": below(F.col("cm"), MIN_PRICE)})
-    checked = checked.withColumn("cm", F.col("cm").cast(MONEY))
+    """Credit table after a batch of edits keyed on (customer, item)."""
+    checked = with_errors(changes, "item_credit", {"edit only": F.col("action") != EDIT}).withColumn("cm", F.col("cm").cast(MONEY))
     return apply_change_set(table, checked, ["customer_id", "inventory_item_id"], ["cm"], user_id, as_of)
 
 
@@ -98,8 +75,8 @@ def form_rules(form: str) -> dict[str, Column]:
         "allowance": {"customer_id required": c("customer_id").isNull(),
                       "allowance >= 0": below(c("allowance_pct"), 0),
                       "commission >= 0": below(c("commission_pct"), 0)},
-        "led_expense": {"item required": c("inventory_item_id").isNull(),
-                        "led expense >= 0": below(c("led_expense_pct"), 0)},
+        # An LED expense may be a credit, so any rate will do.
+        "led_expense": {"item required": c("inventory_item_id").isNull()},
         "comp_shop": {"item required": c("inventory_item_id").isNull(),
                       "our retail >= 0.01": below(c("our_retail"), MIN_PRICE),
                       "price >= 0.01": below(c("price"), MIN_PRICE)},
@@ -109,9 +86,10 @@ def form_rules(form: str) -> dict[str, Column]:
         "user": {"user name length 3-50": text_length_between(c("user_name"), 3, 50),
                  "active flag Y/N": not_flag(c("active_flag"))},
         "role": {"role name length 2-50": text_length_between(c("role_name"), 2, 50)},
-        "module": {"module name length 2-50": text_length_between(c("module_name"), 2, 50),
-                   "read flag Y/N": not_flag(c("read_access")),
-                   "write flag Y/N": not_flag(c("write_access"))},
+        "module": {"module name length 2-50": text_length_between(c("module_name"), 2, 50)},
+        "module_access": {"module required": c("module_id").isNull(),
+                          "read flag Y/N": not_flag(c("read_access")),
+                          "write flag Y/N": not_flag(c("write_access"))},
         "item": {"item number length 1-50": text_length_between(c("item_number"), 1, 50)},
         "wishlist": {"wishlist name length 1-150": text_length_between(c("name"), 1, 150)},
     }

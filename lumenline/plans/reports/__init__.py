@@ -17,14 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenline.functions.columns import fraction_to_percent, item_type_label, percent_text, report_time
+from lumenline.operators.pairs import missing_pairs
 from lumenline.plans.uploads import (MASTER_ORG, WAREHOUSE_ORG, check_comp_shop, check_item_credits,
                                      check_led_expense, latest_accepted_file)
 from lumenline.sources.tables import Tables
 
 ITEMS_PER_PAGE = 20
-# Customers are spread over this many buckets when they are paired with items,
-# so that the pairing never runs as one group.
-PAIR_BUCKETS = 64
 
 
 def org_items(items: DataFrame, org: int) -> DataFrame:
@@ -123,7 +121,8 @@ def items_lacking_led_expense(led: DataFrame, items: DataFrame) -> DataFrame:
     spark = items.sparkSession
     return spark.sql(
         "SELECT inventory_item_id, item_number, description FROM {items} "
-        "WHERE organization_id = {org} AND inventory_item_id NOT IN (SELECT inventory_item_id FROM {led})",
+        "WHERE organization_id = {org} AND NOT EXISTS (SELECT 1 FROM {led} l WHERE l.inventory_item_id = {items}.inventory_item_id) "
+        "AND (SELECT count_if(inventory_item_id IS NULL) FROM {led}) = 0",
         items=items, led=led, org=WAREHOUSE_ORG)
 
 
@@ -142,22 +141,14 @@ def credit_rows(credits: DataFrame, customers: DataFrame, items: DataFrame) -> D
             .select("customer_number", "customer_name", "item_number", "description", "cm"))
 
 
-def items_lacking_credit(credits: DataFrame, items: DataFrame, buckets: int = PAIR_BUCKETS) -> DataFrame:
+def items_lacking_credit(credits: DataFrame, items: DataFrame) -> DataFrame:
     """For each customer holding credits, the master items it has no credit for.
 
-    The result is customers x items minus the credits, so its size is set by
-    the customers asked about. Items are hashed into buckets and each customer
-    is copied into every bucket; the equi-join on the bucket spreads the pairs
-    over many tasks instead of one cartesian product.
+    The result is customers x items minus the credits, so its size is set by the customers asked about.
     """
-    requested = (credits.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-                 .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
-    master = (org_items(items, MASTER_ORG).select("inventory_item_id", "item_number")
-              .withColumn("_bucket", F.pmod(F.xxhash64("inventory_item_id"), F.lit(buckets)).cast("int")))
-    pairs = requested.join(master, "_bucket").drop("_bucket")
-    held = credits.select("customer_id", "inventory_item_id")
-    return pairs.join(held, ["customer_id", "inventory_item_id"], "left_anti").select(
-        "customer_id", "inventory_item_id", "item_number")
+    requested = credits.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    master = org_items(items, MASTER_ORG).select("inventory_item_id", "item_number")
+    return missing_pairs(requested, master, credits, "customer_id", "inventory_item_id")
 
 
 # Jobs of (spark, base_dir).

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenline.functions.columns import report_time
 from lumenline.operators.changes import apply_change_set
-from lumenline.operators.pairs import spread_pairs
+from lumenline.operators.pairs import missing_pairs
 from lumenline.sinks.writes import number_after_max
 
 MASTER_ORG = 101
@@ -22,9 +22,7 @@ MASTER_ORG = 101
 def items_not_on(requested: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
     """For each requested wishlist, the master items not on it."""
     master = items.where(F.col("organization_id") == MASTER_ORG).select("inventory_item_id", "item_number")
-    pairs = spread_pairs(requested.select("wishlist_id").distinct(), master, "wishlist_id")
-    return pairs.join(lines.select("wishlist_id", "inventory_item_id"), ["wishlist_id", "inventory_item_id"],
-                      "left_anti")
+    return missing_pairs(requested.select("wishlist_id").distinct(), master, lines, "wishlist_id", "inventory_item_id")
 
 
 def lists_of_users(headers: DataFrame, requested_users: DataFrame) -> DataFrame:

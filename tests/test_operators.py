@@ -3,6 +3,7 @@
 import collections
 import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lumenline.operators.bags import bag_difference, replicate
 from lumenline.operators.changes import apply_change_set
 from lumenline.operators.listing import first_rows, lookup_by_keys, sorted_listing
-from lumenline.operators.pairs import spread_pairs
+from lumenline.operators.pairs import missing_pairs
 from lumenline.operators.validation import Rule, apply_policy
 from lumenline.sinks.writes import apply_deletes, apply_updates, number_after_max
 
@@ -91,11 +92,16 @@ def test_number_after_max(spark):
     assert sorted(r.id for r in number_after_max(new, empty, "id", ["name"]).collect()) == list(range(1, 51))
 
 
-def test_spread_pairs_is_the_product(spark):
-    left = spark.createDataFrame([(i,) for i in range(7)], "u long")
-    right = spark.createDataFrame([(m, f"M{m}") for m in range(3)], "m long, name string")
-    got = sorted((r.u, r.m) for r in spread_pairs(left, right, "u", buckets=4).collect())
-    assert got == [(u, m) for u in range(7) for m in range(3)]
+@pytest.mark.parametrize("buckets", [1, 4, 64])
+def test_missing_pairs_are_all_pairs_without_the_held_ones(spark, buckets):
+    holders = [None, *range(7), 3]
+    listed = [(m, f"M{m}") for m in range(9)] + [(2, "again"), (2, "M2"), (None, "no key")]
+    held = [(u, m) for u in range(6) for m in range(12) if u * m % 3 == 0] + [(1, 3), (None, 1), (2, None)]
+    got = missing_pairs(spark.createDataFrame([(u,) for u in holders], "u long"), spark.createDataFrame(listed, "m long, name string"),
+                        spark.createDataFrame(held, "u long, m long"), "u", "m", buckets)
+    assert got.columns == ["u", "m", "name"]
+    known = {h for h in held if None not in h}
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter((u, m, n) for u in holders for m, n in listed if (u, m) not in known)
 
 
 def test_listing_helpers(spark):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenline.plans import pos, sql_text
-from lumenline.plans.inventory import supply
-from lumenline.plans.pos import forecasting, restating, stores
+from lumenline.plans.inventory import supply, valuation
+from lumenline.plans.pos import advertising, forecasting, restating, stores
 from lumenline.schemas import FISCAL_WEEKS, POS_FACTS
 from lumenline.sources.tables import Tables
 from tests.helpers import assert_same
@@ -17,7 +17,8 @@ from tests.helpers import assert_same
 JOBS = [(stores, "pos_week_sales", "store_week_sales"), (stores, "pos_refused_summary", "refused_sales_by_store"),
         (stores, "pos_store_stockouts", "store_stockouts"), (stores, "pos_comparable_sales", "comparable_store_sales"),
         (restating, "pos_restate_weeks", "restated_rows"), (supply, "item_weeks_of_supply", "item_weeks_of_supply"),
-        (supply, "replenishment_plan", "items_to_buy")]
+        (supply, "replenishment_plan", "items_to_buy"), (valuation, "stock_value_layers", "stock_layers"),
+        (advertising, "ad_sales_lift", "advertised_weeks")]
 
 
 @pytest.mark.parametrize("module,job,sql", JOBS)
@@ -138,3 +139,31 @@ def test_forecasts_follow_a_season_and_short_histories(spark):
     assert by[40070002, "new", "202447"].forecast_units == 0 and by[40070002, "new", "202448"].actual_units == 5
     assert by[7, "a", "202301"].forecast_units == 0 and by[7, "a", "202302"].forecast_units == 3
     assert forecasting.demand_forecast(_facts(spark, []), _calendar(spark, periods)).count() == 0
+
+
+def test_stock_comes_from_the_newest_receipts(spark):
+    stock = spark.createDataFrame([(i, 103, "FG", "ONHAND", Decimal(q)) for i, q in ((1, 7), (1, 5), (2, 4), (3, -1), (4, 2), (5, 3))] + [(1, 103, "FG", "ONHAND", None)],
+                                  "inventory_item_id long, organization_id long, sub_inventory_code string, balance_type string, quantity decimal(18,4)")
+    day = datetime.datetime(2025, 3, 1, 8)
+    headers = spark.createDataFrame([(1, day, "USD"), (2, day + datetime.timedelta(hours=2), "CAD"), (3, day - datetime.timedelta(days=9), None)],
+                                    "po_header_id long, creation_date timestamp_ntz, currency_code string")
+    lines = spark.createDataFrame([(h, n, i, None if p is None else Decimal(p), None if q is None else Decimal(q)) for h, n, i, p, q in (
+        (1, 10, 1, 2, 3), (1, 11, 1, 3, 4), (2, 12, 1, 5, 2), (3, 13, 1, None, 2), (9, 14, 1, 7, 50), (3, 15, 2, 1, 4), (3, 16, 2, 1, 9), (1, 17, 3, 1, 9),
+        (1, 18, 5, 1, None), (1, 19, 5, 4, 1), (1, 20, None, 4, 1))], "po_header_id long, po_line_id long, item_id long, unit_price decimal(18,4), quantity_received decimal(18,4)")
+    got = {tuple(r) for r in valuation.value_layers(stock, lines, headers).collect()}
+    assert got == {(1, 12, 2, 5, "CAD", 10), (1, 11, 4, 3, "USD", 12), (1, 10, 3, 2, "USD", 6), (1, 13, 2, None, None, None), (1, 14, 1, 7, None, 7),
+                   (2, 16, 4, 1, None, 4), (4, None, 2, None, None, None), (5, 19, 1, 4, "USD", 4), (5, None, 2, None, None, None)}
+
+
+def test_lift_counts_vendors_with_enough_weeks(spark):
+    weeks = spark.createDataFrame([(f"20250{k}", "w", datetime.date(2025, 1, 7 * k - 6), datetime.date(2025, 1, 7 * k)) for k in range(1, 5)]
+                                  + [("202505", "w", datetime.date(2025, 2, 2), datetime.date(2025, 2, 8))], FISCAL_WEEKS)
+    ads = spark.createDataFrame([(i, c, Decimal(a), d) for i, c, a, d in (
+        (1, 1, 5, datetime.date(2025, 2, 8)), (1, 2, 5, datetime.date(2025, 2, 2)), (2, 1, 1, datetime.date(2025, 2, 3)), (1, 1, 1, datetime.date(2025, 1, 2)), (1, 1, 9, None))],
+        "inventory_item_id long, cust_account_id long, weekly_ad_amount decimal(18,4), date_from date")
+    items = spark.createDataFrame([(1, 101, "LT-1"), (1, 103, "LT-9"), (2, 101, "LT-2")], "inventory_item_id long, organization_id long, item_number string")
+    facts = _facts(spark, [*(_fact(f"20250{k}", model="lt-1 ", units=k) for k in range(1, 5)), _fact("202505", model="LT-1", units=9, returns=-1),
+                           _fact("202505", model="LT-1", units=None), _fact("202505", model="LT-1", units=100, vendor=30050001)])
+    got = {(r[0], r[1]): tuple(r[2:]) for r in advertising.sales_lift(ads, weeks, items, facts).collect()}
+    assert got == {(1, "202505"): (10, 8, Decimal("2.5"), Decimal("5.5")), (2, "202505"): (1, 0, 0, 0), (1, "202501"): (1, None, None, None)}
+    assert {r.ad_spend for r in advertising.sales_lift(ads, weeks, items, facts, customers=[2]).collect()} == {5}
