@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Identical rows are spread over this many salts before they are counted, so one
-# group of copies is split over up to this many tasks.
-DEFAULT_SALTS = 64
 # Copies are produced in chunks of at most this many rows, so no task builds a
 # large array when a group must be repeated many times.
 DEFAULT_CHUNK = 4096
@@ -31,26 +28,12 @@ def replicate(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> Data
             .select(*cols))
 
 
-def bag_difference(left: DataFrame, right: DataFrame, cols: list[str],
-                   salts: int = DEFAULT_SALTS, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def bag_difference(left: DataFrame, right: DataFrame, cols: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Rows of ``left`` not matched one for one by rows of ``right`` on ``cols``.
 
-    A row present k times in ``left`` and m times in ``right`` comes out
-    max(k - m, 0) times; NULL equals NULL. The same result as ``exceptAll``, but
-    the left side is counted per salt, so a group holding a large share of the
-    rows is split across tasks, and the surviving copies are re-created in
-    shuffled chunks. Both sides are tagged and counted in one aggregation
-    (partial on the map side, no join): the right side's count m sits at salt -1,
-    and a running sum over the salts of each group (at most ``salts + 1`` rows)
-    tells each salt how many of its copies survive.
+    A row present k times in ``left`` and m times in ``right`` comes out max(k - m, 0) times; NULL equals NULL. The same
+    result as ``exceptAll``, from one aggregation over both sides: tasks count their own copies before the shuffle, so a
+    huge group of copies travels as one row per task, and the surviving copies are re-created in shuffled chunks.
     """
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
-    tagged = (left.select(*cols, salt.alias("_salt"), F.lit(1).alias("_n"))
-              .unionByName(right.select(*cols, F.lit(-1).cast("long").alias("_salt"), F.lit(-1).alias("_n"))))
-    counts = tagged.groupBy(*cols, "_salt").agg(F.sum("_n").alias("_k"))
-    in_group = Window.partitionBy(*cols).orderBy("_salt").rowsBetween(Window.unboundedPreceding, 0)
-    kept = (counts.withColumn("_cum", F.sum("_k").over(in_group))
-            .where(F.col("_salt") >= 0)
-            .withColumn("_keep", F.least(F.col("_k"), F.greatest(F.col("_cum"), F.lit(0))))
-            .select(*cols, "_salt", "_keep"))
-    return replicate(kept, "_keep", chunk).select(*cols)
+    counted = left.select(*cols, F.lit(1).alias("_n")).unionByName(right.select(*cols, F.lit(-1).alias("_n")))
+    return replicate(counted.groupBy(*cols).agg(F.sum("_n").alias("_keep")), "_keep", chunk).select(*cols)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenline.operators.changes import apply_change_set
 from lumenline.operators.pairs import missing_pairs
+from lumenline.plans.maintenance import with_errors
 from lumenline.sinks.writes import apply_updates, number_after_max
 
 USER_COLUMNS = ["user_id", "user_name", "email", "full_name", "active_flag", "role_id"]
@@ -120,6 +121,25 @@ def grant_modules(grants: DataFrame, requests: DataFrame, users: DataFrame, modu
     return grants.unionByName(numbered.select(*grants.columns)), checked
 
 
-def maintain_names(table: DataFrame, changes: DataFrame, id_col: str, name_col: str, acting_user: int, as_of):
-    """Add or rename roles or modules: adds need a new id, renames an existing one."""
-    return apply_change_set(table, changes, [id_col], [name_col, "description"], acting_user, as_of)
+def maintain_names(table: DataFrame, changes: DataFrame, kind: str, acting_user: int, as_of) -> tuple[DataFrame, DataFrame]:
+    """Add, rename or delete roles or modules (``kind``): adds need a new id, the others an existing one.
+
+    Returns the table after the batch and every change with its status; names must keep the form's rules.
+    """
+    return apply_change_set(table, with_errors(changes, kind), [f"{kind}_id"], [f"{kind}_name", "description"], acting_user, as_of)
+
+
+def maintain_access(users: DataFrame, modules: DataFrame, grants: DataFrame, module_changes: DataFrame, requests: DataFrame,
+                    acting_user: int, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Modules and grants after a batch, and the outcome of every change (kind, item, status, reason).
+
+    Modules change first, so a new module can be granted in the batch that adds it, and a deleted one takes its grants with it.
+    """
+    new_modules, renamed = maintain_names(modules, module_changes, "module", acting_user, as_of)
+    gone = modules.join(new_modules, "module_id", "left_anti").select("module_id")
+    new_grants, granted = grant_modules(grants.join(gone, "module_id", "left_anti").select(*grants.columns), requests, users, new_modules, acting_user, as_of)
+    outcome = granted.select(F.lit("grant").alias("kind"), F.concat_ws("/", F.col("user_id").cast("string"), F.col("module_id").cast("string")).alias("item"),
+                             "status", "reason")
+    return new_modules, new_grants, outcome.unionByName(renamed.select(
+        F.lit("module").alias("kind"), F.col("module_id").cast("string").alias("item"),
+        F.when(F.col("status") == "applied", "accepted").otherwise("rejected").alias("status"), "reason"))

@@ -24,7 +24,7 @@ rows = st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from([1,
 def test_bag_difference_is_multiset_minus(spark, left, right):
     l_df = spark.createDataFrame(left, SCHEMA)
     r_df = spark.createDataFrame(right, SCHEMA)
-    got = collections.Counter(tuple(r) for r in bag_difference(l_df, r_df, ["a", "b"], salts=3, chunk=2).collect())
+    got = collections.Counter(tuple(r) for r in bag_difference(l_df, r_df, ["a", "b"], chunk=2).collect())
     assert got == collections.Counter(left) - collections.Counter(right)
 
 
