@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ def sales_lift(ads: DataFrame, calendar: DataFrame, items: DataFrame, facts: Dat
 
     found = spend.join(numbers, "inventory_item_id", "left").join(around, ["_model", "forecastperiod"], "left").join(counted, "forecastperiod", "left")
     zero = F.lit(0).cast(QTY_SUM)
-    mean = (F.coalesce(F.col("_before").cast(QTY_SUM), zero) / F.lit(Decimal(before))).cast(QTY_SUM)
+    mean = (F.coalesce(F.col("_before").cast(QTY_SUM), zero) / F.lit(before).cast("decimal(4,0)")).cast(QTY_SUM)
     return found.select(
         "inventory_item_id", "forecastperiod", "ad_spend", F.when(F.col("_counts"), F.coalesce(F.col("_now").cast(QTY_SUM), zero)).alias("units"),
         F.when(F.col("_counts"), mean).alias("baseline_units")).withColumn("lift_units", (F.col("units") - F.col("baseline_units")).cast(QTY_SUM))
