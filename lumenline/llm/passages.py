@@ -67,6 +67,11 @@ def _windows(table: pa.Table, length: int) -> list[_Windows]:
     return [_Windows(b, length) for b in word_blocks(texts, fold_case=False)]
 
 
+def _in_order(texts: pa.Table) -> pa.Table:
+    """A block's texts in an order of their own: each read of a shuffled block may bring its rows in another one."""
+    return texts.sort_by([("id", "ascending"), ("text", "ascending")])
+
+
 def _send_minimisers(table: pa.Table, length: int, buckets: int) -> pa.Table:
     chosen = np.concatenate([w.chosen for w in _windows(table, length)])
     values, counts = np.unique(chosen, return_counts=True)
@@ -97,7 +102,7 @@ def _send_windows(texts: pa.Table, answers: pa.Table, length: int, buckets: int)
     if not len(texts):
         return SENT_SCHEMA.empty_table()
     number = texts["block"][0].as_py()
-    windows = _windows(texts, length)
+    windows = _windows(_in_order(texts), length)
     packs: dict[int, list[bytes]] = {}
     single = [np.zeros(0, dtype=np.uint64)]
     for w, counts in zip(windows, _places(windows, answers)):
@@ -138,6 +143,7 @@ def _count_windows(table: pa.Table, length: int) -> pa.Table:
 def _remove(texts: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
     if not len(texts):
         return _CLEANED.empty_table()
+    texts = _in_order(texts)
     windows = _windows(texts, length)
     places = _places(windows, answers)
     single = [w.hashes() if (c > COMMON).any() else None for w, c in zip(windows, places)]

@@ -4,10 +4,11 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lumenline.llm import decontamination, mixing, nearcopies, passages, scoring, sharding
+from lumenline.llm import blocks, decontamination, mixing, nearcopies, passages, scoring, sharding
 
 SCHEMA = "doc_id long, text string, source string, n long, target string, component string"
 WORD = "[^\x20\x09-\x0D]+"
@@ -98,6 +99,20 @@ def test_common_passages_are_counted_as_single_windows(spark, monkeypatch):
     assert {(r.n_words, r.n_removed) for r in passages.without_repeats(many, length=35).collect()} == {(60, 50)}
 
 
+def test_passages_do_not_depend_on_the_order_of_a_block():
+    """A shuffled block is read once to send its windows and again to remove words; its rows may come in another order."""
+    base, part = prose(31, 60), prose(35, 34)
+    texts = [base, f"{prose(32, 40)} {part} {prose(33, 40)}", f"{base} tail", f"{prose(34, 50)} {part}", part, base]
+    block = pa.table({"block": pa.array([0] * 6, pa.int32()), "id": [5, 3, 4, 1, 2, 5], "text": texts})
+    minimisers = blocks.add_up(passages._send_minimisers(block, 35, 1))
+    flags = passages._count_windows(passages._send_windows(block, minimisers, 35, 1), 35)
+    answers = pa.concat_tables([minimisers, flags])
+    for order in ([0, 1, 2, 3, 4, 5], [5, 4, 3, 2, 1, 0], [3, 0, 4, 2, 5, 1]):
+        left = passages._remove(block.take(order), answers, 35, 1)
+        assert sorted(zip(*(left[c].to_pylist() for c in ("id", "n_words", "n_removed")))) == [
+            (1, 84, 0), (2, 34, 0), (3, 114, 0), (4, 61, 60), (5, 60, 60), (5, 60, 60)]
+
+
 def test_scores_sum_the_automaton(rows, docs):
     import math
     texts = [(i, [*folded(t), "\n"]) for i, t, *_ in rows]
