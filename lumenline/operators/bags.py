@@ -1,4 +1,4 @@
-"""Multiset (bag) operators that stay balanced when one group of identical rows is huge."""
+"""Multiset (bag) operators whose tasks hold little memory, also when one group of identical rows is huge."""
 
 from __future__ import annotations
 
@@ -32,8 +32,10 @@ def bag_difference(left: DataFrame, right: DataFrame, cols: list[str], chunk: in
     """Rows of ``left`` not matched one for one by rows of ``right`` on ``cols``.
 
     A row present k times in ``left`` and m times in ``right`` comes out max(k - m, 0) times; NULL equals NULL. The same
-    result as ``exceptAll``, from one aggregation over both sides: tasks count their own copies before the shuffle, so a
-    huge group of copies travels as one row per task, and the surviving copies are re-created in shuffled chunks.
+    result as ``exceptAll``, from one aggregation over both sides. Rows are shuffled before they are counted: most differ,
+    so a task that counted the rows of its file part first would hold nearly all of them, unpacked. A huge group of
+    copies is one running number in its task, and the surviving copies are re-created in shuffled chunks.
     """
     counted = left.select(*cols, F.lit(1).alias("_n")).unionByName(right.select(*cols, F.lit(-1).alias("_n")))
+    counted = counted.repartition(*cols)
     return replicate(counted.groupBy(*cols).agg(F.sum("_n").alias("_keep")), "_keep", chunk).select(*cols)

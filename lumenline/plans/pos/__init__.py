@@ -152,8 +152,10 @@ def held_keys(facts: DataFrame, candidates: DataFrame) -> DataFrame:
     The facts are semi-joined to the candidate pairs before they are reduced, so
     on a fact folder partitioned by vendor and period, dynamic partition pruning
     reads only the partitions of the candidate periods instead of the whole table.
+    The pairs are few and a pair's rows many, so the pairs go to the rows: shuffled
+    by pair, all rows of a week would meet in one task.
     """
-    return facts.select(*KEY).join(candidates.select(*KEY).distinct(), KEY, "left_semi").distinct()
+    return F.broadcast(facts.select(*KEY).join(F.broadcast(candidates.select(*KEY).distinct()), KEY, "left_semi").distinct())
 
 
 def process_dates(calendar: DataFrame) -> DataFrame:
@@ -237,14 +239,12 @@ def refused_rows(feed_ca: DataFrame, feed_us: DataFrame, facts: DataFrame) -> Da
     """Feed rows of already loaded (vendor, period) pairs that the facts do not hold.
 
     A bag difference on the 17 conformed columns with NULL equal to NULL: these
-    are late or restated rows that the once-only load refuses. The facts are cut
-    to the pairs the feeds touch before they are compared.
+    are late or restated rows that the once-only load refuses. Both sides are cut
+    to the pairs they share before they are compared.
     """
     feeds = union_feeds(feed_ca, feed_us).select(*FACT_VALUE_COLUMNS)
     held = held_keys(facts, feeds)
-    late = feeds.join(held, KEY, "left_semi")
-    touched = facts.join(feeds.select(*KEY).distinct(), KEY, "left_semi").select(*FACT_VALUE_COLUMNS)
-    return bag_difference(late, touched, FACT_VALUE_COLUMNS)
+    return bag_difference(feeds.join(held, KEY, "left_semi"), facts.join(held, KEY, "left_semi"), FACT_VALUE_COLUMNS)
 
 
 def _vendor_weeks(calendar: DataFrame, vendors) -> DataFrame:

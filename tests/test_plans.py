@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from lumenline.operators.bags import bag_difference
 from lumenline.plans import inventory, pos, purchasing, reports, uploads
 
 
@@ -23,6 +24,28 @@ def test_weekly_load_pushes_the_time_tag(spark, sf001):
     assert "ReadSchema: struct<forecastperiod:string,payment_vendor_nbr:bigint>" in plan
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables that are too large to be broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_bag_difference_counts_rows_after_the_shuffle(spark):
+    rows = spark.createDataFrame([("x", 1)], "a string, b long")
+    plan = _plan(bag_difference(rows, rows, ["a", "b"])).split("\n\n")[0]
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+
+
+@pytest.mark.parametrize("job", [pos.pos_refused_rows, pos.pos_weekly_load])
+def test_rows_of_a_week_do_not_meet_in_one_task(spark, sf001, large_tables, job):
+    plan = _plan(job(spark, sf001))
+    assert "SortMergeJoin LeftSemi" not in plan and "SortMergeJoin LeftAnti" not in plan
+
+
 def test_uploads_push_the_layout(spark, sf001):
     plan = _plan(uploads.load_ad_spend(spark, sf001))
     assert "PushedFilters" in plan and "ad_spend" in plan
