@@ -7,6 +7,7 @@ import pytest
 
 from lumenline.operators.bags import bag_difference
 from lumenline.plans import inventory, pos, purchasing, reports, uploads
+from lumenline.plans.pos import stores
 
 
 def _plan(df) -> str:
@@ -40,7 +41,7 @@ def test_bag_difference_counts_rows_after_the_shuffle(spark):
     assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
 
 
-@pytest.mark.parametrize("job", [pos.pos_refused_rows, pos.pos_weekly_load])
+@pytest.mark.parametrize("job", [pos.pos_refused_rows, pos.pos_weekly_load, stores.pos_refused_summary])
 def test_rows_of_a_week_do_not_meet_in_one_task(spark, sf001, large_tables, job):
     plan = _plan(job(spark, sf001))
     assert "SortMergeJoin LeftSemi" not in plan and "SortMergeJoin LeftAnti" not in plan
