@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from lumenline.operators import bags
 from lumenline.operators.bags import bag_difference
 from lumenline.plans import inventory, pos, purchasing, reports, uploads
 from lumenline.plans.pos import stores
@@ -41,6 +42,12 @@ def test_bag_difference_counts_rows_after_the_shuffle(spark):
     assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
 
 
+def test_bag_difference_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(bags, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("id AS a", "id % 7 AS b")
+    assert ", 37), REPARTITION_BY_NUM" in _plan(bag_difference(rows, rows.where("a < 70"), ["a", "b"]))
+
+
 @pytest.mark.parametrize("job", [pos.pos_refused_rows, pos.pos_weekly_load, stores.pos_refused_summary])
 def test_rows_of_a_week_do_not_meet_in_one_task(spark, sf001, large_tables, job):
     plan = _plan(job(spark, sf001))
