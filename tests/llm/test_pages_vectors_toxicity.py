@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from lumenline.llm import extraction, toxicity, urlfilter, vectors
+from lumenline.llm import components, extraction, toxicity, urlfilter, vectors
 from lumenline.llm.components import component_labels
 
 
@@ -105,6 +105,16 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in component_labels(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
 
 
+def test_few_links_are_followed_without_shuffles(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    links = spark.createDataFrame([(int(a), int(b)) for a, b in rng.integers(-300, 300, (250, 2))], "a long, b long")
+    few = component_labels(links)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    monkeypatch.setattr(components, "ONE_TASK", 0)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, component_labels(links).collect()))
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(1)
     odds, moves, start = rng.uniform(0.1, 9, 7), rng.uniform(0.2, 3, (2, 2)), np.array([1.0, 0.5])
